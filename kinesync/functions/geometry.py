@@ -6,7 +6,8 @@ quaternion (x, y, z, w), not normalised; a pose is [R t; 0 0 0 1].
 
 Formulas that reuse an intermediate value many times (the determinant, the
 camera-frame point) are evaluated in stages: each stage adds named columns
-that the next stage reads. The optimizer keeps a stage separate when inlining
+that the next stage reads. Column names are compared case-insensitively, so
+stage names differ in more than case. The optimizer keeps a stage separate when inlining
 it would repeat an expensive expression, so expression trees stay small.
 """
 
@@ -139,12 +140,12 @@ def with_projection(df: DataFrame, point: list[Column], fx: Column, fy: Column,
     Null when the point is not in front of the camera (Z <= 0) or any value is NaN.
     """
     k1, k2, p1, p2, k3 = dist_terms(dist)
-    df = stage(df, {"_X": point[0], "_Y": point[1], "_Z": point[2], "_fx": fx, "_fy": fy, "_cx": cx, "_cy": cy,
+    df = stage(df, {"_camx": point[0], "_camy": point[1], "_camz": point[2], "_fx": fx, "_fy": fy, "_cx": cx, "_cy": cy,
                     "_k1": k1, "_k2": k2, "_p1": p1, "_p2": p2, "_k3": k3})
-    X, Y, Z = F.col("_X"), F.col("_Y"), F.col("_Z")
+    X, Y, Z = F.col("_camx"), F.col("_camy"), F.col("_camz")
     front = (Z > 0) & ~F.isnan(Z)
-    df = stage(df, {"_x": F.when(front, X / Z), "_y": F.when(front, Y / Z)})
-    x, y = F.col("_x"), F.col("_y")
+    df = stage(df, {"_nx": F.when(front, X / Z), "_ny": F.when(front, Y / Z)})
+    x, y = F.col("_nx"), F.col("_ny")
     df = stage(df, {"_r2": x * x + y * y})
     r2 = F.col("_r2")
     k1, k2, p1, p2, k3 = (F.col(c) for c in ("_k1", "_k2", "_p1", "_p2", "_k3"))
@@ -155,8 +156,8 @@ def with_projection(df: DataFrame, point: list[Column], fx: Column, fy: Column,
     df = stage(df, {"_u": u, "_v": v})
     ok = front & ~F.isnan(F.col("_u")) & ~F.isnan(F.col("_v"))
     df = df.withColumn(u_col, F.when(ok, F.col("_u"))).withColumn(v_col, F.when(ok, F.col("_v")))
-    return df.drop("_X", "_Y", "_Z", "_fx", "_fy", "_cx", "_cy", "_k1", "_k2", "_p1", "_p2", "_k3",
-                   "_x", "_y", "_r2", "_d", "_u", "_v")
+    return df.drop("_camx", "_camy", "_camz", "_fx", "_fy", "_cx", "_cy", "_k1", "_k2", "_p1", "_p2", "_k3",
+                   "_nx", "_ny", "_r2", "_d", "_u", "_v")
 
 
 def dist_terms(dist: Column) -> list[Column]:
