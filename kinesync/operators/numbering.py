@@ -8,6 +8,10 @@ position in the lower 33 bits); a tiny per-(partition, group) count table
 turns that into a position within the group. The count table has at most one
 row per partition and group, and the join back is left to adaptive execution,
 which broadcasts it when its measured size allows.
+
+The numbered rows are checkpointed before counting: range boundaries come
+from sampling, so two evaluations of the same plan may cut partitions
+differently, and both sides of the join must see one cut.
 """
 
 from __future__ import annotations
@@ -15,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kinesync.session import checkpoint_root
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -25,19 +31,22 @@ def dense_index(df: DataFrame, group_cols: list[str], order_cols: list[str], out
     ``order_cols`` must make rows unique within a group.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = list(group_cols) + list(order_cols)
     mid = F.monotonically_increasing_id()
     ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
               .withColumn("_mid", mid)
               .withColumn("_pid", F.shiftright("_mid", 33))
-              .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))))
+              .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)))
+              .drop("_mid")
+              .checkpoint(eager=True))
     stats = ranged.groupBy("_pid", *group_cols).agg(F.min("_pos").alias("_p0"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     out = ranged.join(stats, ["_pid", *group_cols], "inner")
     return (out.withColumn(out_col, F.col("_pos") - F.col("_p0") + F.col("_off"))
-            .drop("_mid", "_pid", "_pos", "_p0", "_off"))
+            .drop("_pid", "_pos", "_p0", "_off"))
 
 
 def with_previous(indexed: DataFrame, group_cols: list[str], idx_col: str, value_cols: list[str],
