@@ -45,6 +45,11 @@ class ApproxSyncKernel(Kernel):
     def start(self):
         return (tuple(() for _ in range(self.n)), None)
 
+    @staticmethod
+    def pending_ids(state) -> set:
+        """Message ids still waiting in the pending lists."""
+        return {m for q in state[0] for _, m in q}
+
     def feed(self, state, cols):
         lists_t, last = state
         pend = [list(x) for x in lists_t]

@@ -13,6 +13,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from kinesync.functions.geometry import as_array, quat_to_matrix
+from kinesync.functions.images import bmp_encode_udf, resize_udf, to_bgr_udf
+from kinesync.plans import dataset
+from kinesync.plans.csv_jobs import JOINT_FILE, JOINT_HEADER, POSE_FILE, POSE_HEADER, indexed_csv_rows
+from kinesync.plans.record import RAW_IDS, RAW_PERIOD_US, RAW_TOPICS, SMALL_SIZE, frame_rel_path
+from kinesync.sources.files import write_binary_files, write_text_files
 
 from kinesync.operators.align import (DEPTH, HOLD_ID_COLS, HOLD_STEP_US, HOLD_TOPICS, SLOP_US, SYNC_ID_COLS,
                                       SYNC_TOPICS)
@@ -21,7 +29,7 @@ from kinesync.plans.record import DATASET_IDS, DATASET_PERIOD_US, DATASET_TOPICS
 from kinesync.plans.stats import LATE_US, TIMEOUT_US, WINDOW_US
 from kinesync.sources import messages as msgs
 from kinesync.streaming.kernels import (Chain, EpisodeNumberKernel, FirstSampleKernel, TickHoldKernel,
-                                        WindowTotalKernel)
+                                        WindowTotalKernel, WithPayloads)
 from kinesync.streaming.ordered import HORIZON_US, NO_COL, ordered_stream
 from kinesync.streaming.runner import StreamJob, batch_sink, parquet_sink
 from kinesync.streaming.source import Feed, accepted, event_us
@@ -174,6 +182,124 @@ def ingest_job(spark: SparkSession, log_dir: str, work_dir: str, horizon_us: int
     return StreamJob(spark, log_dir, work_dir, build, max_files_per_trigger)
 
 
+def record_job(spark: SparkSession, log_dir: str, work_dir: str, size: tuple[int, int] = SMALL_SIZE,
+               horizon_us: int = HORIZON_US, max_files_per_trigger: int | None = 1) -> StreamJob:
+    """The dataset job on a live log: aligned, 20 Hz, numbered, decoded rows appended per recording.
+
+    Messages are decoded to their small dataset form as they arrive, so the
+    state holds a 144-byte frame rather than the logged image; rejected
+    messages go to a quarantine table, once per message.
+    """
+    w, h = size
+    img = F.col("image")
+    small = resize_udf(to_bgr_udf(img["data"], img["height"], img["width"], img["encoding"], img["step"]),
+                       img["height"], img["width"], F.lit(w), F.lit(h))
+    tcode = msgs.topic_code(DATASET_TOPICS)
+    payloads = [("camera_left_small", 0, T.StructField("camera_left_small", T.BinaryType())),
+                ("arm1_cp", 1, T.StructField("arm1_cp", T.ArrayType(T.DoubleType()))),
+                ("arm1_jp", 2, T.StructField("arm1_jp", T.ArrayType(T.DoubleType())))]
+
+    def build(feed):
+        topic_rows = accepted(feed.log.where(F.col("topic").isin(list(DATASET_TOPICS))), horizon_us)
+        ev = msgs.usable(topic_rows).select(
+            "recording_id", "msg_id", "received_at", F.unix_micros("received_at").alias("received_us"),
+            event_us().alias("stamp_us"), tcode.alias("tcode"),
+            F.when(tcode == 0, small).alias("camera_left_small"),
+            F.when(tcode == 1, as_array(quat_to_matrix(F.col("pose.position"), F.col("pose.orientation"))))
+            .alias("arm1_cp"),
+            F.when(tcode == 2, F.col("joints.position")).alias("arm1_jp"))
+        kernel = WithPayloads(ApproxSyncKernel(len(DATASET_TOPICS), SLOP_US, DEPTH, DATASET_IDS, DATASET_PERIOD_US),
+                              DATASET_IDS, payloads)
+        out = ordered_stream(feed.timed(ev), kernel, ["recording_id"], "stamp_us", ["stamp_us", "msg_id"],
+                             ["stamp_us", "msg_id", "tcode", "camera_left_small", "arm1_cp", "arm1_jp"],
+                             horizon_us, number=True)
+        rows = out.select("recording_id", F.col(NO_COL).alias("sample_idx"), "stamp_us", "camera_left_small",
+                          "arm1_cp", "arm1_jp")
+        problems = topic_rows.withColumn("reason", msgs.message_problem()).where(F.col("reason").isNotNull())
+        rejects = (feed.timed(problems.select("recording_id", "msg_id", "topic", "reason", "received_at"))
+                   .dropDuplicates(["msg_id", "received_at"]).drop("received_at"))
+        return {"dataset": (rows, parquet_sink(("recording_id",))), "rejects": (rejects, parquet_sink())}
+
+    job = StreamJob(spark, log_dir, work_dir, build, max_files_per_trigger)
+    dataset.write_manifest(job.out("dataset"))
+    return job
+
+
+def export_raw_job(spark: SparkSession, log_dir: str, work_dir: str, recordings: DataFrame, delay_us: int = 0,
+                   horizon_us: int = HORIZON_US, max_files_per_trigger: int | None = 1) -> StreamJob:
+    """The raw export on a live log: five topics, the rectified frame gating, 5 Hz, files per kept sample.
+
+    Each micro-batch writes one BMP per kept sample and camera under
+    ``out/files/r<recording>/imgs/...`` (names depend only on the sample, so
+    a replayed batch rewrites identical files), its rows as CSV part files,
+    and the rows into a table whose batch folders are overwritten on replay.
+    ``finish()`` then writes ``pose_data.csv`` and ``joint_data.csv`` for
+    every recording, with headers even when a recording kept no sample.
+    """
+    starts = recordings.select("recording_id", F.unix_micros("started_at").alias("start_us"))
+    recording_ids = recordings.select("recording_id")
+    tcode = msgs.topic_code(RAW_TOPICS)
+    img = F.col("image")
+    bmp = bmp_encode_udf(to_bgr_udf(img["data"], img["height"], img["width"], img["encoding"], img["step"]),
+                         img["height"], img["width"])
+    arr = T.ArrayType(T.DoubleType())
+    payloads = [("left_bmp", 0, T.StructField("left_bmp", T.BinaryType())),
+                ("right_bmp", 1, T.StructField("right_bmp", T.BinaryType())),
+                ("arm1_cp", 3, T.StructField("arm1_cp", arr)), ("arm1_jp", 4, T.StructField("arm1_jp", arr))]
+    work = work_dir.rstrip("/")
+    files_dir = f"{work}/out/files"
+    rows_dir = f"{work}/out/rows"
+
+    def write_batch(df: DataFrame, batch_id: int) -> None:
+        df = df.persist()
+        try:
+            for cam, col in (("left", "left_bmp"), ("right", "right_bmp")):
+                files = df.select(F.concat(F.format_string("r%d/", F.col("recording_id")), frame_rel_path(cam))
+                                  .alias("file"), F.col(col).alias("content"))
+                write_binary_files(files, files_dir, "file", "content").count()
+            for values, name in (("arm1_cp", "pose_data"), ("arm1_jp", "joint_data")):
+                lines = df.select(F.format_string(f"r%d/parts/{name}-%06d.csv", F.col("recording_id"),
+                                                  F.lit(batch_id)).alias("file"),
+                                  F.col("sample_idx").alias("order"),
+                                  F.concat_ws(",", F.col("sample_idx").cast("string"),
+                                              F.array_join(F.transform(values, lambda v: v.cast("string")), ","))
+                                  .alias("line"))
+                write_text_files(lines, files_dir, "file", "order", "line").count()
+            rows = df.select("recording_id", "sample_idx", "stamp_us", frame_rel_path("left").alias("left_file"),
+                             frame_rel_path("right").alias("right_file"), "arm1_cp", "arm1_jp")
+            rows.write.mode("overwrite").parquet(f"{rows_dir}/batch_id={batch_id}")
+        finally:
+            df.unpersist()
+
+    def assemble_csv(job: StreamJob) -> None:
+        rows = read_export(job)
+        for values, file_name, header in (("arm1_cp", POSE_FILE, POSE_HEADER), ("arm1_jp", JOINT_FILE, JOINT_HEADER)):
+            lines = indexed_csv_rows(rows, recording_ids, values, file_name, header)
+            write_text_files(lines, files_dir, "file", "order", "line").count()
+
+    def build(feed):
+        rows = accepted(feed.log.where(F.col("topic").isin(list(RAW_TOPICS))), horizon_us)
+        rows = (msgs.usable(rows).join(starts, "recording_id")
+                .where(F.unix_micros("stamp") >= F.col("start_us") + F.lit(int(delay_us))))
+        ev = rows.select(
+            "recording_id", "msg_id", "received_at", F.unix_micros("received_at").alias("received_us"),
+            event_us().alias("stamp_us"), tcode.alias("tcode"),
+            F.when(tcode == 0, bmp).alias("left_bmp"), F.when(tcode == 1, bmp).alias("right_bmp"),
+            F.when(tcode == 3, as_array(quat_to_matrix(F.col("pose.position"), F.col("pose.orientation"))))
+            .alias("arm1_cp"),
+            F.when(tcode == 4, F.col("joints.position")).alias("arm1_jp"))
+        kernel = WithPayloads(ApproxSyncKernel(len(RAW_TOPICS), SLOP_US, DEPTH, RAW_IDS, RAW_PERIOD_US),
+                              RAW_IDS, payloads)
+        out = ordered_stream(feed.timed(ev), kernel, ["recording_id"], "stamp_us", ["stamp_us", "msg_id"],
+                             ["stamp_us", "msg_id", "tcode", "left_bmp", "right_bmp", "arm1_cp", "arm1_jp"],
+                             horizon_us, number=True)
+        samples = out.select("recording_id", F.col(NO_COL).alias("sample_idx"), "stamp_us", "left_bmp",
+                             "right_bmp", "arm1_cp", "arm1_jp")
+        return {"samples": (samples, batch_sink(write_batch))}
+
+    return StreamJob(spark, log_dir, work_dir, build, max_files_per_trigger, on_finish=assemble_csv)
+
+
 # -- results -----------------------------------------------------------------------------
 
 def read_output(job: StreamJob, name: str) -> DataFrame:
@@ -200,6 +326,16 @@ def read_episodes(job: StreamJob) -> DataFrame:
     return read_output(job, "frames")
 
 
+def read_dataset(job: StreamJob) -> DataFrame:
+    return read_output(job, "dataset").select("recording_id", "sample_idx", "stamp_us", "camera_left_small",
+                                              "arm1_cp", "arm1_jp")
+
+
+def read_export(job: StreamJob) -> DataFrame:
+    return read_output(job, "rows").select("recording_id", "sample_idx", "stamp_us", "left_file", "right_file",
+                                           "arm1_cp", "arm1_jp")
+
+
 def read_ticks(job: StreamJob) -> DataFrame:
     return read_output(job, "ticks").select("recording_id", "tick_us", *HOLD_ID_COLS)
 

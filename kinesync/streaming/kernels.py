@@ -188,3 +188,38 @@ class TickHoldKernel(Kernel):
             return state, out
         k = self._ticks(list(latest), start, k, last, True, out)
         return (latest, start, k, last), out
+
+
+class WithPayloads(Kernel):
+    """Attach each matched message's payload to the samples of an alignment kernel.
+
+    ``payloads`` lists (column, topic code, field): rows of that topic carry
+    the value in that column. Values are kept only while their message is
+    pending in the alignment lists (at most ``depth`` per topic), so the state
+    stays small.
+    """
+
+    def __init__(self, sync: Kernel, id_cols: Sequence[str], payloads: Sequence[tuple[str, int, T.StructField]]):
+        self.sync = sync
+        self.id_cols = list(id_cols)
+        self.payloads = list(payloads)
+        self.output_fields = list(sync.output_fields) + [f for _, _, f in self.payloads]
+
+    def start(self):
+        return (self.sync.start(), {})
+
+    def feed(self, state, cols):
+        inner, store = state
+        store = dict(store)
+        codes = np.asarray(cols["tcode"])
+        ids = np.asarray(cols["msg_id"])
+        for name, code, _ in self.payloads:
+            values = cols[name]
+            for i in np.flatnonzero(codes == code):
+                store[int(ids[i])] = values[i]
+        inner, out = self.sync.feed(inner, cols)
+        out = dict(out)
+        for name, code, _ in self.payloads:
+            out[name] = [store.get(int(m)) for m in out[self.id_cols[code]]]
+        keep = self.sync.pending_ids(inner)
+        return (inner, {m: v for m, v in store.items() if m in keep}), out

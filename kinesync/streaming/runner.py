@@ -56,7 +56,7 @@ class StreamJob:
 
     def __init__(self, spark: SparkSession, log_dir: str, work_dir: str,
                  build: Callable[[Feed], dict[str, tuple[DataFrame, Sink]]],
-                 max_files_per_trigger: int | None = 1):
+                 max_files_per_trigger: int | None = 1, on_finish: Callable[["StreamJob"], None] | None = None):
         prepare(spark)
         use_rocksdb_state(spark)
         self.spark = spark
@@ -65,6 +65,7 @@ class StreamJob:
         self.control = f"{self.work}/control"
         self.build = build
         self.max_files = max_files_per_trigger
+        self.on_finish = on_finish
         self._markers = 0
         # An empty file makes the control folder exist on any file system.
         spark.createDataFrame([], SCHEMAS["topic_messages"]).write.mode("ignore").parquet(f"{self.control}/start")
@@ -89,3 +90,5 @@ class StreamJob:
         for step in ("watermark", "flush"):
             write_end_marker(self.spark, self.control, f"end-{step}")
             self.run()
+        if self.on_finish is not None:
+            self.on_finish(self)
