@@ -260,3 +260,31 @@ class RunningMaxKernel(Kernel):
         below = v < prior
         top = int(v.max()) if state is None else max(int(v.max()), state)
         return top, {"msg_id": cols["msg_id"], "below": below}
+
+
+class GapKernel(Kernel):
+    """Gap from each row's ``stamp_us`` to the previous row's in the group (null for the first).
+
+    State: the last stamp seen. "Last" is associative, so partition edges are
+    resolved in one pass.
+    """
+
+    output_fields = [T.StructField("msg_id", L), T.StructField("dt_us", L)]
+
+    def start(self):
+        return None
+
+    @staticmethod
+    def combine(earlier, later):
+        return earlier if later is None else later
+
+    def feed(self, state, cols):
+        s = np.asarray(cols["stamp_us"], dtype=np.int64)
+        if len(s) == 0:
+            return state, {"msg_id": [], "dt_us": []}
+        prev = np.empty(len(s), dtype=np.float64)
+        prev[0] = np.nan if state is None else state
+        prev[1:] = s[:-1]
+        dt = s - prev
+        dt_out = [None if np.isnan(v) else int(v) for v in dt]
+        return int(s[-1]), {"msg_id": cols["msg_id"], "dt_us": dt_out}

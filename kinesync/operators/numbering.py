@@ -2,59 +2,47 @@
 
 A window partitioned by recording puts a whole recording into one task. Here
 rows are range-partitioned on (group, order), so a hot group spreads over many
-partitions. Each row's position inside its partition comes from
-``monotonically_increasing_id`` (partition index in the upper bits, row
-position in the lower 33 bits); a tiny per-(partition, group) count table
-turns that into a position within the group. The count table has at most one
-row per partition and group, and the join back is left to adaptive execution,
-which broadcasts it when its measured size allows.
-
-The numbered rows are checkpointed before counting: range boundaries come
-from sampling, so two evaluations of the same plan may cut partitions
-differently, and both sides of the join must see one cut.
+partitions, and each partition numbers its own rows in one ordered pass
+(``OrderedScan`` with a pass-through kernel). Only the first group of a
+partition can have started in an earlier one; its offset is the row count of
+that group in the partitions before, found from one small summary row per
+partition. No row is joined back and nothing but those summaries is shuffled
+or collected.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinesync.session import checkpoint_root
+from kinesync.operators.scan import NO_COL, Kernel, OrderedScan
 
-_LOW_BITS = (1 << 33) - 1
+
+class PassKernel(Kernel):
+    """Emit every row unchanged; the scan adds its position in the group."""
+
+    def __init__(self, fields):
+        self.output_fields = list(fields)
+
+    def start(self):
+        return None
+
+    @staticmethod
+    def combine(earlier, later):
+        return None
+
+    def feed(self, state, cols):
+        return state, {f.name: cols[f.name] for f in self.output_fields}
 
 
 def dense_index(df: DataFrame, group_cols: list[str], order_cols: list[str], out_col: str,
                 num_partitions: int | None = None) -> DataFrame:
     """Add ``out_col``: 0-based position of each row in its group, in ``order_cols`` order.
 
-    ``order_cols`` must make rows unique within a group.
-    """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = list(group_cols) + list(order_cols)
-    mid = F.monotonically_increasing_id()
-    ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-              .withColumn("_mid", mid)
-              .withColumn("_pid", F.shiftright("_mid", 33))
-              .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)))
-              .drop("_mid")
-              .checkpoint(eager=True))
-    stats = ranged.groupBy("_pid", *group_cols).agg(F.min("_pos").alias("_p0"), F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    stats = stats.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    out = ranged.join(stats, ["_pid", *group_cols], "inner")
-    return (out.withColumn(out_col, F.col("_pos") - F.col("_p0") + F.col("_off"))
-            .drop("_pid", "_pos", "_p0", "_off"))
-
-
-def with_previous(indexed: DataFrame, group_cols: list[str], idx_col: str, value_cols: list[str],
-                  prefix: str = "prev_") -> DataFrame:
-    """Attach the values of the previous row of the group (position ``idx - 1``).
-
-    An equi-join on (group, position) spreads evenly whatever the group sizes.
+    ``order_cols`` must make rows unique within a group; rows equal in all of
+    the group and order columns are treated as copies and kept once.
     """
-    prev = indexed.select(*group_cols, (F.col(idx_col) + 1).alias(idx_col),
-                          *[F.col(c).alias(prefix + c) for c in value_cols])
-    return indexed.join(prev, [*group_cols, idx_col], "left")
+    scan = OrderedScan(df, list(group_cols), list(order_cols), num_partitions)
+    rest = [c for c in df.columns if c not in group_cols]
+    out = scan.run(PassKernel([scan.schema[c] for c in rest]), number=True)
+    return out.select(*df.columns, F.col(NO_COL).alias(out_col))

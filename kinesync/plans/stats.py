@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinesync.operators.kernels import RunningMaxKernel
-from kinesync.operators.numbering import dense_index, with_previous
+from kinesync.operators.kernels import GapKernel, RunningMaxKernel
+from kinesync.operators.numbering import dense_index
 from kinesync.operators.scan import OrderedScan
 from kinesync.sources import messages as msgs
 
@@ -78,11 +78,10 @@ def stamped_distinct(messages: DataFrame) -> DataFrame:
 
 def sample_rate(messages: DataFrame) -> DataFrame:
     """Gap to the previous message of the same recording and topic, and its frequency."""
-    idx = dense_index(stamped_distinct(messages), ["recording_id", "topic"], ["stamp_us", "msg_id"], "idx")
-    both = with_previous(idx, ["recording_id", "topic"], "idx", ["stamp_us"])
-    dt = F.col("stamp_us") - F.col("prev_stamp_us")
-    return both.select("recording_id", "topic", "msg_id", dt.alias("dt_us"),
-                       F.when(dt != 0, F.lit(1e6) / dt).alias("rate_hz"))
+    scan = OrderedScan(stamped_distinct(messages), ["recording_id", "topic"], ["stamp_us", "msg_id"])
+    gaps = scan.run(GapKernel())
+    dt = F.col("dt_us")
+    return gaps.select("recording_id", "topic", "msg_id", "dt_us", F.when(dt != 0, F.lit(1e6) / dt).alias("rate_hz"))
 
 
 SAMPLE_RATE_SQL = """
