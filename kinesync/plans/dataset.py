@@ -5,9 +5,10 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kinesync.operators.sizing import broadcast_if_small
 from kinesync.sources import messages as msgs
 from kinesync.sources.samples import CHANNELS, KEY, distinct_samples
 
@@ -213,7 +214,7 @@ def config_validate(channel_specs: DataFrame, messages: DataFrame) -> DataFrame:
     """Per configuration: channels in order, sorted problems (duplicates, unknown topics, dtypes), valid."""
     seen = messages.select("topic").distinct().withColumn("_seen", F.lit(True))
     specs = channel_specs.join(seen, "topic", "left")
-    dup = F.count(F.lit(1)).over(__import__("pyspark.sql", fromlist=["Window"]).Window.partitionBy("config_name", "channel"))
+    dup = F.count(F.lit(1)).over(Window.partitionBy("config_name", "channel"))
     specs = specs.withColumn("_dup", dup)
     problems = F.array_compact(F.array(
         F.when(F.col("_dup") > 1, F.concat(F.lit("duplicate:"), F.col("channel"))),
@@ -238,7 +239,7 @@ def sample_validate(messages: DataFrame, channel_specs: DataFrame, config: str =
     specs = channel_specs.where(F.col("config_name") == config).select("topic", "position", "shape")
     first = specs.groupBy("topic").agg(F.min_by("shape", "position").alias("shape"))
     rows = msgs.distinct(messages, "recording_id", "topic", "msg_type", "image", "pose", "joints", "flag")
-    rows = rows.join(F.broadcast(first), "topic")
+    rows = rows.join(broadcast_if_small(first), "topic")
     reason = msgs.message_problem(None)
     width_bad = (F.col("joints").isNotNull()
                  & (F.coalesce(F.size("joints.position"), F.lit(-1)) != F.aggregate("shape", F.lit(1), lambda a, x: a * x)))

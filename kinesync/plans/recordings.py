@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinesync.operators.asof import calibration_at
+from kinesync.operators.sizing import broadcast_if_small
 
 
 def folder_name() -> F.Column:
@@ -17,8 +18,12 @@ def folder_name() -> F.Column:
 def recording_folders(recordings: DataFrame, overwrite: bool = False) -> DataFrame:
     """Folder and status per recording; clashing folders (equal ignoring case) refuse all but the first."""
     rows = recordings.select("recording_id", "started_at", folder_name().alias("folder"))
-    w = Window.partitionBy(F.lower("folder")).orderBy("started_at", "recording_id")
-    first = F.row_number().over(w) == 1
+    rows = rows.withColumn("_key", F.lower("folder"))
+    # The first claimant per folder, by partial aggregation: a folder name shared by many
+    # recordings never gathers them in one task.
+    firsts = rows.groupBy("_key").agg(F.min(F.struct("started_at", "recording_id"))["recording_id"].alias("_first"))
+    rows = rows.join(broadcast_if_small(firsts), "_key")
+    first = F.col("recording_id") == F.col("_first")
     status = F.lit("created") if overwrite else F.when(first, "created").otherwise("refused")
     return rows.select("recording_id", "folder", status.alias("status"))
 

@@ -1,4 +1,3 @@
-import datetime as dt
 import os
 import sys
 
@@ -8,9 +7,6 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
-EPOCH = dt.datetime(1970, 1, 1)
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     from pyspark.sql import SparkSession
@@ -25,29 +21,6 @@ def spark(tmp_path_factory):
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
-
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ["TEST_DATA_DIR"]
-
-
-def ts(us):
-    """A naive UTC timestamp from microseconds since 1970."""
-    return None if us is None else EPOCH + dt.timedelta(microseconds=int(us))
-
-
-def messages(spark, rows):
-    """A ``topic_messages`` frame from dicts; unspecified columns are null.
-
-    Keys: msg_id, recording_id, topic, stamp_us, received_us, and optionally
-    msg_type, seq, image, pose, joints, flag.
-    """
-    from kinesync.tables import SCHEMAS
-
-    out = []
-    for r in rows:
-        stamp = r.get("stamp_us")
-        out.append((r["msg_id"], r.get("recording_id", 1), r["topic"], r.get("msg_type", "t"), r.get("seq", 0),
-                    None, ts(stamp), ts(r.get("received_us", stamp if stamp is not None else 0)),
-                    r.get("image"), r.get("pose"), r.get("joints"), r.get("flag")))
-    return spark.createDataFrame(out, SCHEMAS["topic_messages"])

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
-from conftest import messages
+from logs import messages
 from kinesync.operators import align
 from kinesync.sources.messages import ARM1_JOINTS, ARM1_POSE, CAM_LEFT, SWITCH
 

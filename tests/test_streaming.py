@@ -10,7 +10,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import messages
+from logs import messages
 from kinesync.operators import align
 from kinesync.plans import record, stats
 from kinesync.sources.messages import ARM1_JOINTS, ARM1_POSE, CAM_LEFT, SWITCH
