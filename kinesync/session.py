@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import io
 import os
 import tempfile
 import uuid
@@ -25,28 +27,40 @@ def prepare(spark: SparkSession) -> SparkSession:
 _SHIPPED: set[str] = set()
 
 
-def ship_package(spark: SparkSession) -> None:
+def _package_zip() -> bytes:
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, dirs, files in os.walk(pkg_dir):
+            dirs[:] = sorted(d for d in dirs if d != "__pycache__")
+            for f in sorted(files):
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(base, f)
+                    zf.write(full, os.path.join("kinesync", os.path.relpath(full, pkg_dir)))
+    return buf.getvalue()
+
+
+def ship_package(spark: SparkSession, root: str) -> None:
     """Make this package importable in Python workers (once per application).
 
-    Equivalent to ``--py-files``: the package is zipped on the driver and
-    added to the SparkContext. Installed copies on executors take precedence
-    only if they come first on the path, so versions always match the driver.
+    Equivalent to ``--py-files``: the package is zipped on the driver, stored
+    under the shared folder ``root`` and added to the SparkContext, so
+    executors run the same version as the driver.
     """
+    from kinesync.sources.files import _filesystem, join_path
+
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out_dir = tempfile.mkdtemp(prefix="kinesync-pkg-")
-    archive = os.path.join(out_dir, "kinesync.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for base, dirs, files in os.walk(pkg_dir):
-            dirs[:] = [d for d in dirs if d != "__pycache__"]
-            for f in files:
-                if f.endswith(".py") or f.endswith(".sql"):
-                    full = os.path.join(base, f)
-                    zf.write(full, os.path.join("kinesync", os.path.relpath(full, pkg_dir)))
-    sc.addPyFile(archive)
+    data = _package_zip()
+    name = f"kinesync-{hashlib.sha256(data).hexdigest()[:16]}.zip"
+    fs, base = _filesystem(root)
+    folder = join_path(base, "packages")
+    fs.create_dir(folder, recursive=True)
+    with fs.open_output_stream(join_path(folder, name)) as out:
+        out.write(data)
+    sc.addPyFile(f"{root.rstrip('/')}/packages/{name}")
     _SHIPPED.add(app)
 
 
@@ -57,18 +71,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     session without one gets a fresh folder of its own; a cluster session
     must name a shared folder.
     """
-    ship_package(spark)
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        configured = tempfile.mkdtemp(prefix=LOCAL_CHECKPOINT_PREFIX)
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    if not current:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+            configured = tempfile.mkdtemp(prefix=LOCAL_CHECKPOINT_PREFIX)
+        sc.setCheckpointDir(configured)
+        current = sc.getCheckpointDir() or configured
+    ship_package(spark, current)
+    return current
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
