@@ -131,6 +131,11 @@ class HoldKernel(Kernel):
     def start(self):
         return tuple([None] * self.n)
 
+    @staticmethod
+    def combine(earlier, later):
+        """Latest per topic: the later partition's where it saw the topic, else the earlier one's."""
+        return tuple(e if v is None else v for e, v in zip(earlier, later))
+
     def feed(self, state, cols):
         latest = list(state)
         ticks = []
@@ -156,22 +161,41 @@ class SwitchEpisodeKernel(Kernel):
     Switches sort before frames of the same time. A switch turning the state
     from off to on starts an episode, identified by the switch's (time,
     msg_id); a repeated "on" does not. Frames seen while on are emitted with
-    the key of their episode. State: (on, episode time, episode msg_id).
+    the key of their episode. State: (on, episode time, episode msg_id, first
+    switch of the run as (flag, time, msg_id)).
+
+    The state after a run depends on the state before it only through its
+    first switch, so partitions combine in one pass (``combine``).
     """
 
     output_fields = [T.StructField("msg_id", L), T.StructField("stamp_us", L),
                      T.StructField("ep_t", L), T.StructField("ep_id", L)]
 
     def start(self):
-        return (False, None, None)
+        return (False, None, None, None)
+
+    @staticmethod
+    def combine(earlier, later):
+        """State after ``earlier`` then a run whose fresh exit state is ``later``."""
+        first = later[3]
+        if first is None:
+            return earlier
+        on_before = earlier[0]
+        f_flag, f_t, f_m = first
+        # A run starting off treats its first "on" as a new episode; after an "on" it repeats the old one.
+        if on_before and f_flag and (later[1], later[2]) == (f_t, f_m):
+            return (later[0], earlier[1], earlier[2], first)
+        return later
 
     def feed(self, state, cols):
-        on, ep_t, ep_id = state
+        on, ep_t, ep_id, first = state
         o_m, o_t, o_et, o_ei = [], [], [], []
         for t, k, m, f in zip(cols["t_us"].tolist(), cols["kind"].tolist(),
                               cols["msg_id"].tolist(), cols["flag"].tolist()):
             if k == 0:
                 f = bool(f)
+                if first is None:
+                    first = (f, t, m)
                 if f and not on:
                     ep_t, ep_id = t, m
                 on = f
@@ -180,7 +204,7 @@ class SwitchEpisodeKernel(Kernel):
                 o_t.append(t)
                 o_et.append(ep_t)
                 o_ei.append(ep_id)
-        return (on, ep_t, ep_id), {"msg_id": o_m, "stamp_us": o_t, "ep_t": o_et, "ep_id": o_ei}
+        return (on, ep_t, ep_id, first), {"msg_id": o_m, "stamp_us": o_t, "ep_t": o_et, "ep_id": o_ei}
 
 
 class TickEpisodeKernel(Kernel):

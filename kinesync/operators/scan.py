@@ -134,27 +134,22 @@ class OrderedScan:
         # and the checkpoint cuts the lineage so a lost executor re-reads it.
         self.data = ranged.checkpoint(eager=True)
         self.schema = self.data.schema
-        self._bounds = None
 
     # -- partition boundaries -------------------------------------------------
-    def _boundaries(self):
-        """First and last group key of every non-empty partition, from a JVM-side pass."""
-        if self._bounds is None:
-            key = F.struct(*[F.col(c) for c in self.group_cols])
-            rows = (self.data.select(F.spark_partition_id().alias("pid"), key.alias("k"))
-                    .groupBy("pid").agg(F.min("k").alias("lo"), F.max("k").alias("hi"))
-                    .collect())
-            self._bounds = sorted((r.pid, tuple(r.lo), tuple(r.hi)) for r in rows)
-        return self._bounds
-
-    def _continuations(self):
-        """Map partition -> previous non-empty partition, where a group crosses the edge."""
+    @staticmethod
+    def _continuations(summaries: dict) -> dict:
+        """Map partition -> previous non-empty partition, where a group crosses the edge.
+
+        ``summaries`` holds the state-pass row of every non-empty partition,
+        with its first and last group key.
+        """
         cont = {}
         prev = None
-        for pid, lo, hi in self._boundaries():
-            if prev is not None and prev[2] == lo:
-                cont[pid] = prev[0]
-            prev = (pid, lo, hi)
+        for pid in sorted(summaries):
+            s = summaries[pid]
+            if prev is not None and pickle.loads(summaries[prev].last_key) == pickle.loads(s.first_key):
+                cont[pid] = prev
+            prev = pid
         return cont
 
     # -- the per-partition runner ----------------------------------------------
@@ -227,24 +222,30 @@ class OrderedScan:
 
         return run
 
-    def _state_pass(self, kernel: Kernel, entries: dict, pids: list[int]):
-        df = self.data.where(F.spark_partition_id().isin(pids))
+    def _state_pass(self, kernel: Kernel, entries: dict, pids: list[int] | None):
+        """Summary rows (exit state, first and last key, counts) of partitions ``pids``, or of all."""
+        df = self.data if pids is None else self.data.where(F.spark_partition_id().isin(pids))
         runner = self._runner(kernel, entries, {}, "state", False, None)
         rows = df.mapInArrow(runner, SUMMARY_SCHEMA).collect()
         return {r.pid: r for r in rows}
 
     def _resolve(self, kernel: Kernel):
-        """Entry states and output offsets that make every partition exact."""
-        cont = self._continuations()
+        """Entry states and output offsets that make every partition exact.
+
+        The first pass runs every partition from a fresh state; it gives the
+        partition edges and, for associative kernels, everything needed. Other
+        kernels then re-run only partitions whose entry state changed, until
+        no entry changes.
+        """
+        summaries: dict[int, Any] = self._state_pass(kernel, {}, None)
+        cont = self._continuations(summaries)
         if not cont:
             return {}, {}
         need = sorted(set(cont.values()))
         entries: dict[int, tuple] = {}
-        summaries: dict[int, Any] = {}
         combine = getattr(kernel, "combine", None)
         if combine is not None:
-            # Associative state: one pass from fresh states, then fold along each chain.
-            summaries.update(self._state_pass(kernel, {}, need))
+            # Associative state: fold the fresh exit states along each chain.
             carried: dict[int, Any] = {}
             for pid, prev in sorted(cont.items()):
                 s = summaries[prev]
@@ -253,24 +254,22 @@ class OrderedScan:
                     exit_state = combine(carried[prev], exit_state)
                 carried[pid] = exit_state
                 entries[pid] = (bytes(s.last_key), pickle.dumps(exit_state))
-            to_run = []
         else:
-            to_run = need
-        while to_run:
-            summaries.update(self._state_pass(kernel, entries, to_run))
-            new_entries = {}
-            for pid, prev in cont.items():
-                s = summaries[prev]
-                new_entries[pid] = (bytes(s.last_key), bytes(s.exit_state))
-            to_run = [p for p in need if new_entries.get(p) != entries.get(p)]
-            entries = new_entries
+            while True:
+                new_entries = {pid: (bytes(summaries[prev].last_key), bytes(summaries[prev].exit_state))
+                               for pid, prev in cont.items()}
+                to_run = [p for p in need if p in cont and new_entries.get(p) != entries.get(p)]
+                entries = new_entries
+                if not to_run:
+                    break
+                summaries.update(self._state_pass(kernel, entries, to_run))
         offsets = {}
         for pid, prev in sorted(cont.items()):
             s = summaries[prev]
-            carried = s.n_last
+            carried_n = s.n_last
             if s.single and prev in offsets:
-                carried += offsets[prev]
-            offsets[pid] = carried
+                carried_n += offsets[prev]
+            offsets[pid] = carried_n
         return entries, offsets
 
     def run(self, kernel: Kernel, number: bool = False) -> DataFrame:

@@ -110,10 +110,11 @@ def test_sample_and_hold_matches_rule(spark, parts):
     assert len(want) > 50
 
 
-def test_episode_split_matches_rule(log):
+@pytest.mark.parametrize("parts", [1, 11])
+def test_episode_split_matches_rule(log, parts):
     rows, df = log
     want = brute.episodes(rows, CAM_LEFT, SWITCH)
-    got = collect(align.episode_split(df), ["recording_id", "msg_id", "episode_id", "frame_idx"])
+    got = collect(align.episode_split(df, num_partitions=parts), ["recording_id", "msg_id", "episode_id", "frame_idx"])
     assert got == want
     assert len(want) > 10
 
@@ -144,3 +145,32 @@ def test_sync_on_odd_tables(spark, data_root):
     ids = s.select(F.explode(F.array("cam_msg_id", "pose_msg_id", "joints_msg_id")).alias("m"))
     assert ids.count() == ids.distinct().count()
     assert s.where((F.col("spread_us") >= 50_000) | (F.col("spread_us") < 0)).count() == 0
+
+
+def test_rate_limit_on_periodic_stream_over_many_partitions(spark):
+    # A steady 30 Hz stream limited to 20 Hz: chains started at different rows never
+    # merge, so each partition's entry must be carried from its predecessor exactly.
+    rows = [{"msg_id": i + 1, "recording_id": 1, "topic": ARM1_POSE, "stamp_us": i * 33_333} for i in range(3_000)]
+    want = brute.rate_limit(rows, ARM1_POSE, 50_000)
+    got = collect(align.rate_limit(messages(spark, rows), num_partitions=12), ["recording_id", "msg_id", "stamp_us"])
+    assert got == want
+    assert len(want) == 1_500
+
+
+def test_switch_state_combines_like_one_pass():
+    from kinesync.operators.kernels import SwitchEpisodeKernel
+
+    import numpy as np
+    k = SwitchEpisodeKernel()
+    rnd = random.Random(3)
+    for _ in range(300):
+        rows = sorted((rnd.randint(0, 50), rnd.randint(0, 1), i, rnd.random() < 0.5) for i in range(12))
+        cols = {"t_us": np.array([r[0] for r in rows]), "kind": np.array([r[1] for r in rows]),
+                "msg_id": np.array([r[2] for r in rows]), "flag": np.array([r[3] for r in rows], dtype=object)}
+        cut = rnd.randint(0, 12)
+        left = {c: a[:cut] for c, a in cols.items()}
+        right = {c: a[cut:] for c, a in cols.items()}
+        whole, _ = k.feed(k.start(), cols)
+        a, _ = k.feed(k.start(), left)
+        b, _ = k.feed(k.start(), right)
+        assert k.combine(a, b)[:3] == whole[:3] or not whole[0] and not k.combine(a, b)[0]
