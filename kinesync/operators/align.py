@@ -41,10 +41,20 @@ def align_keys(keys: DataFrame, n_topics: int, id_cols: Sequence[str], slop_us:
     the kept samples.
     """
     scan = OrderedScan(keys, ["recording_id"], ["stamp_us", "msg_id"], num_partitions)
-    kernel = ApproxSyncKernel(n_topics, slop_us, depth, id_cols, period_us)
-    out = scan.run(kernel, number=True)
-    return out.select("recording_id", F.col(NO_COL).alias("sample_no"), "stamp_us", "spread_us",
-                      "trigger_id", *id_cols)
+    if period_us is None:
+        out = scan.run(ApproxSyncKernel(n_topics, slop_us, depth, id_cols), number=True)
+        return out.select("recording_id", F.col(NO_COL).alias("sample_no"), "stamp_us", "spread_us",
+                          "trigger_id", *id_cols)
+    # Rate limit the samples in a second scan. A sample's stamp is that of the message that
+    # completed it, so (stamp, trigger) is emission order; the limit's entry state resolves
+    # in one pass, while the alignment state forgets within the slop.
+    samples = scan.run(ApproxSyncKernel(n_topics, slop_us, depth, id_cols)).select(
+        "recording_id", "stamp_us", F.col("trigger_id").alias("msg_id"), "spread_us", *id_cols)
+    limit = OrderedScan(samples, ["recording_id"], ["stamp_us", "msg_id"], num_partitions)
+    carry = [limit.schema[c] for c in ("spread_us", *id_cols)]
+    kept = limit.run(ThrottleKernel(period_us, carry), number=True)
+    return kept.select("recording_id", F.col(NO_COL).alias("sample_no"), "stamp_us", "spread_us",
+                       F.col("msg_id").alias("trigger_id"), *id_cols)
 
 
 def sync_approx(messages: DataFrame, topics: Sequence[str] = SYNC_TOPICS,

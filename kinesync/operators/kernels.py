@@ -81,24 +81,67 @@ class ApproxSyncKernel(Kernel):
         out = {"stamp_us": out_stamp, "spread_us": out_spread, "trigger_id": out_trig}
         for name, vals in zip(self.id_names, out_ids):
             out[name] = vals
+        if len(cols["stamp_us"]):
+            # A pending message at least ``slop`` older than the newest visited one can never
+            # join a sample again, and it is older than every other entry of its list, so
+            # dropping it changes nothing but makes states from different pasts equal sooner.
+            bound = int(cols["stamp_us"][-1]) - slop
+            pend = [[x for x in q if x[0] > bound] for q in pend]
         return (tuple(tuple(q) for q in pend), last), out
 
 
 class ThrottleKernel(Kernel):
     """Keep the first row and each row more than ``period_us`` after the last kept one.
 
-    Rows: ``stamp_us``, ``msg_id`` in order. State: last kept stamp. The kept
-    rows follow a chain of "first row strictly after last + period" lookups,
-    so the work is one binary search per kept row.
+    Rows: ``stamp_us``, ``msg_id`` in order, and the ``carry`` columns, which
+    kept rows pass on. State: last kept stamp. The kept rows follow a chain of
+    "first row strictly after last + period" lookups, so the work is one
+    binary search per kept row.
+
+    The state before a run matters only through which row it keeps first, and
+    that row lies within one period of the run's first stamp. ``candidates``
+    lists one entry state per possible first kept row, and ``classify`` tells
+    which of them an actual entry state behaves like, so partition edges are
+    resolved without passing states from partition to partition.
     """
 
-    def __init__(self, period_us: int):
+    def __init__(self, period_us: int, carry: list[T.StructField] | None = None):
         self.period = period_us
-        self.output_fields = [T.StructField("msg_id", L), T.StructField("stamp_us", L)]
+        self.carry = list(carry or [])
+        self.output_fields = [T.StructField("msg_id", L), T.StructField("stamp_us", L)] + self.carry
 
     def start(self):
         return None
 
+    def candidates(self, cols, group_ends: bool):
+        """(stamps, states): one entry state per possible first kept row of a run, or None.
+
+        ``cols`` are the run's first rows; None when they do not reach one
+        period past the first stamp and the run goes on beyond them.
+        """
+        stamps = np.asarray(cols["stamp_us"], dtype=np.int64)
+        if len(stamps) == 0:
+            return None
+        window = stamps[stamps <= stamps[0] + self.period]
+        firsts = np.unique(window).tolist()
+        if len(window) < len(stamps):
+            firsts.append(int(stamps[len(window)]))
+        elif not group_ends:
+            return None
+        states = [d - self.period - 1 for d in firsts]
+        # Last: an entry state so late that no row of the window is kept.
+        states.append(int(stamps[0]))
+        return firsts, states
+
+    def classify(self, entry, firsts) -> int:
+        """Index of the candidate that keeps the same first row as ``entry``."""
+        if entry is None:
+            return 0
+        for i, d in enumerate(firsts):
+            if d > entry + self.period:
+                return i
+        return len(firsts)
+
     def feed(self, state, cols):
         stamps = cols["stamp_us"]
         ids = cols["msg_id"]
@@ -111,7 +154,10 @@ class ThrottleKernel(Kernel):
             last = int(stamps[i])
             i = int(np.searchsorted(stamps, last + self.period, side="right"))
         idx = np.asarray(keep, dtype=np.int64)
-        return last, {"msg_id": ids[idx], "stamp_us": stamps[idx]}
+        out = {"msg_id": ids[idx], "stamp_us": stamps[idx]}
+        for f in self.carry:
+            out[f.name] = np.asarray(cols[f.name])[idx]
+        return last, out
 
 
 class HoldKernel(Kernel):

@@ -48,6 +48,7 @@ SUMMARY_SCHEMA = T.StructType([
     T.StructField("n_first", T.LongType()),
     T.StructField("n_last", T.LongType()),
     T.StructField("single", T.BooleanType()),
+    T.StructField("cands", T.BinaryType()),
 ])
 
 
@@ -173,6 +174,9 @@ class OrderedScan:
             n_first = 0
             n_cur = 0
             is_first_group = True
+            use_cands = mode == "state" and hasattr(kernel, "candidates")
+            cands = None  # (firsts, states, output counts) for the first group, or None
+            cands_open = use_cands
             for batch in batches:
                 if batch.num_rows == 0:
                     continue
@@ -182,7 +186,8 @@ class OrderedScan:
                 if not keep.all():
                     arrays = {c: a[keep] for c, a in arrays.items()}
                 n = len(arrays[in_cols[0]])
-                for s, e, key in _group_runs([arrays[c] for c in group_cols], n):
+                runs = _group_runs([arrays[c] for c in group_cols], n)
+                for r_i, (s, e, key) in enumerate(runs):
                     if key != cur_key:
                         if cur_key is not None and is_first_group:
                             n_first = n_cur
@@ -195,7 +200,18 @@ class OrderedScan:
                             state = entry[1]
                         else:
                             state = kernel.start()
-                    state, out = kernel.feed(state, {c: a[s:e] for c, a in arrays.items()})
+                    run_cols = {c: a[s:e] for c, a in arrays.items()}
+                    if is_first_group and cands_open:
+                        cands_open = False
+                        found = kernel.candidates(run_cols, group_ends=r_i < len(runs) - 1)
+                        if found is not None:
+                            cands = (found[0], list(found[1]), [0] * len(found[1]))
+                    if is_first_group and cands is not None:
+                        for i, cs in enumerate(cands[1]):
+                            cs, c_out = kernel.feed(cs, run_cols)
+                            cands[1][i] = cs
+                            cands[2][i] += len(next(iter(c_out.values()))) if c_out else 0
+                    state, out = kernel.feed(state, run_cols)
                     m = len(next(iter(out.values()))) if out else 0
                     if mode == "output" and m:
                         cols = {}
@@ -218,6 +234,7 @@ class OrderedScan:
                     "n_first": [n_first],
                     "n_last": [n_cur],
                     "single": [is_first_group],
+                    "cands": [pickle.dumps(cands) if cands is not None else None],
                 }, schema=SUMMARY_SCHEMA_ARROW)
 
         return run
@@ -244,6 +261,30 @@ class OrderedScan:
         need = sorted(set(cont.values()))
         entries: dict[int, tuple] = {}
         combine = getattr(kernel, "combine", None)
+        single_cont = [p for p in cont if summaries[p].single]
+        if hasattr(kernel, "classify") and all(summaries[p].cands is not None for p in single_cont):
+            # Each single-group partition ran every possible entry class in the first pass:
+            # walk the partitions in order and pick the class of the actual entry.
+            exits: dict[int, Any] = {}
+            n_last: dict[int, int] = {}
+            for pid in sorted(summaries):
+                s = summaries[pid]
+                exits[pid], n_last[pid] = pickle.loads(s.exit_state), s.n_last
+                if pid not in cont:
+                    continue
+                prev = cont[pid]
+                entries[pid] = (bytes(summaries[prev].last_key), pickle.dumps(exits[prev]))
+                if s.single:
+                    firsts, states, counts = pickle.loads(s.cands)
+                    k = kernel.classify(exits[prev], firsts)
+                    exits[pid], n_last[pid] = states[k], counts[k]
+            offsets = {}
+            for pid, prev in sorted(cont.items()):
+                carried_n = n_last[prev]
+                if summaries[prev].single and prev in offsets:
+                    carried_n += offsets[prev]
+                offsets[pid] = carried_n
+            return entries, offsets
         if combine is not None:
             # Associative state: fold the fresh exit states along each chain.
             carried: dict[int, Any] = {}

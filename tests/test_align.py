@@ -174,3 +174,21 @@ def test_switch_state_combines_like_one_pass():
         a, _ = k.feed(k.start(), left)
         b, _ = k.feed(k.start(), right)
         assert k.combine(a, b)[:3] == whole[:3] or not whole[0] and not k.combine(a, b)[0]
+
+
+@pytest.mark.parametrize("parts", [1, 10])
+def test_rate_limited_sync_matches_rule(log, parts):
+    from kinesync.plans.record import kept_samples
+
+    rows, df = log
+    samples = brute.approx_sync(rows, TOPICS, 50_000, 10)
+    want, last, n = [], {}, {}
+    for rec, _, stamp, spread, *ids in samples:  # emission order within each recording
+        if rec not in last or stamp - last[rec] > 50_000:
+            want.append((rec, n.get(rec, 0), stamp, spread, *ids))
+            last[rec] = stamp
+            n[rec] = n.get(rec, 0) + 1
+    got = collect(kept_samples(df, joint_width=None, num_partitions=parts),
+                  ["recording_id", "sample_idx", "stamp_us", "spread_us", "cam_msg_id", "pose_msg_id",
+                   "joints_msg_id"])
+    assert got == sorted(want)
