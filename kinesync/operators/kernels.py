@@ -261,6 +261,12 @@ class TickEpisodeKernel(Kernel):
     switch state is the flag of the latest switch message (off before any); an
     episode is a maximal run of on ticks, keyed by its first tick. On ticks
     with both a pose and a frame are emitted.
+
+    State: (on, run start, pose, frame, seen), where ``seen`` records what a
+    run saw of the switch: None before its first switch, else (first tick
+    before that switch or None, whether a tick came while off after it, first
+    tick after it or None). That is all ``combine`` needs to continue an
+    earlier state, so partitions resolve in one pass.
     """
 
     POSE = ("x", "y", "z", "qx", "qy", "qz", "qw")
@@ -269,21 +275,48 @@ class TickEpisodeKernel(Kernel):
                      + [T.StructField("frame_msg_id", L)])
 
     def start(self):
-        return (False, None, None, None)
+        return (False, None, None, None, None, None)
+
+    @staticmethod
+    def combine(earlier, later):
+        on, run, pose, frame = earlier[:4]
+        l_on, l_run, l_pose, l_frame, seen, first_tick = later
+        pose = pose if l_pose is None else l_pose
+        frame = frame if l_frame is None else l_frame
+        if seen is None:
+            # No switch: every tick of the later run had the earlier switch state.
+            if first_tick is not None:
+                run = (run if run is not None else first_tick) if on else None
+            return (on, run, pose, frame, None, None)
+        pre_tick, off_after, post_tick = seen
+        if off_after:
+            return (l_on, l_run, pose, frame, seen, first_tick)
+        if pre_tick is not None:
+            run = (run if run is not None else pre_tick) if on else None
+        if post_tick is not None:
+            run = run if run is not None else post_tick
+        return (l_on, run, pose, frame, seen, first_tick)
 
     def feed(self, state, cols):
-        on, run_start, pose, frame = state
+        on, run_start, pose, frame, seen, first_tick = state
         out = {c: [] for c in ("tick_us", "run_start", *self.POSE, "frame_msg_id")}
         pose_cols = [cols[c].tolist() for c in self.POSE]
         for i, (t, k, m, f) in enumerate(zip(cols["t_us"].tolist(), cols["kind"].tolist(),
                                              cols["msg_id"].tolist(), cols["flag"].tolist())):
             if k == 0:
                 on = bool(f)
+                if seen is None:
+                    seen = (first_tick, False, None)
             elif k == 1:
                 pose = tuple(pc[i] for pc in pose_cols)
             elif k == 2:
                 frame = m
             else:
+                if first_tick is None:
+                    first_tick = t
+                if seen is not None:
+                    pre, off_after, post = seen
+                    seen = (pre, off_after or not on, post if post is not None else t)
                 if not on:
                     run_start = None
                     continue
@@ -295,7 +328,7 @@ class TickEpisodeKernel(Kernel):
                     for c, v in zip(self.POSE, pose):
                         out[c].append(v)
                     out["frame_msg_id"].append(frame)
-        return (on, run_start, pose, frame), out
+        return (on, run_start, pose, frame, seen, first_tick), out
 
 
 class RunningMaxKernel(Kernel):

@@ -81,3 +81,33 @@ def episodes(rows, frame_topic, switch_topic):
             for idx, (_, mid) in enumerate(sorted(held[ep])):
                 out.append((rec, mid, eid, idx))
     return sorted(out)
+
+
+def tick_episodes(rows, starts, pose_topic, frame_topic, switch_topic, step):
+    """(recording, episode_id, frame_idx, tick, pose x, frame msg_id) for on ticks with both values."""
+    out = []
+    for rec, msgs in by_recording(rows, key=lambda r: (r["msg_id"],)).items():
+        stamped = [m for m in msgs if m["stamp_us"] is not None]
+        if not stamped:
+            continue
+        last = max(m["stamp_us"] for m in stamped)
+        switches = sorted((m["received_us"], m["msg_id"], m["flag"]) for m in msgs if m["topic"] == switch_topic)
+        poses = sorted((m["stamp_us"], m["msg_id"], m["pose"]["position"]["x"]) for m in stamped
+                       if m["topic"] == pose_topic)
+        frames = sorted((m["stamp_us"], m["msg_id"]) for m in stamped if m["topic"] == frame_topic)
+        t, ep, idx, prev_on, kept_in_run = starts[rec], -1, 0, False, False
+        while t <= last:
+            before = [s for s in switches if s[0] <= t]
+            on = bool(before and before[-1][2])
+            p = [x for x in poses if x[0] <= t]
+            f = [x for x in frames if x[0] <= t]
+            if on and not prev_on:
+                kept_in_run = False
+            if on and p and f:
+                if not kept_in_run:
+                    ep, idx, kept_in_run = ep + 1, 0, True
+                out.append((rec, ep, idx, t, p[-1][2], f[-1][1]))
+                idx += 1
+            prev_on = on
+            t += step
+    return sorted(out)

@@ -192,3 +192,65 @@ def test_rate_limited_sync_matches_rule(log, parts):
                   ["recording_id", "sample_idx", "stamp_us", "spread_us", "cam_msg_id", "pose_msg_id",
                    "joints_msg_id"])
     assert got == sorted(want)
+
+
+def test_tick_episode_state_combines_like_one_pass():
+    from kinesync.operators.kernels import TickEpisodeKernel
+
+    import numpy as np
+    k = TickEpisodeKernel()
+    rnd = random.Random(4)
+    for _ in range(400):
+        rows = sorted((rnd.randint(0, 40), rnd.choice([0, 0, 1, 2, 3, 3, 3]), i, rnd.random() < 0.5)
+                      for i in range(14))
+        cols = {"t_us": np.array([r[0] for r in rows]), "kind": np.array([r[1] for r in rows]),
+                "msg_id": np.array([r[2] for r in rows]), "flag": np.array([r[3] for r in rows], dtype=object)}
+        for c in TickEpisodeKernel.POSE:
+            cols[c] = np.array([float(r[2]) for r in rows])
+        cuts = sorted(rnd.sample(range(15), 2))
+        parts = [{c: a[lo:hi] for c, a in cols.items()} for lo, hi in ((0, cuts[0]), (cuts[0], cuts[1]), (cuts[1], 14))]
+        whole, want = k.feed(k.start(), cols)
+        state = k.start()
+        for part in parts:  # fold fresh summaries, as partition edges are resolved
+            fresh, _ = k.feed(k.start(), part)
+            state = k.combine(state, fresh)
+        assert state[:4] == whole[:4]
+        state, got = k.start(), {c: [] for c in want}
+        for part in parts:  # and a run continued from the combined state gives the same rows
+            state, out = k.feed(state, part)
+            for c in got:
+                got[c] += list(out[c])
+        assert got == {c: list(v) for c, v in want.items()}
+
+
+@pytest.mark.parametrize("parts", [1, 9])
+def test_episode_ticks_match_rule(spark, parts):
+    from kinesync.plans.record import episode_ticks
+    from kinesync.sources.messages import ARM2_POSE
+
+    rnd = random.Random(21)
+    rows, mid = [], 0
+    starts = {1: 1_000_000, 2: 2_000_000}
+    for rec, base in starts.items():
+        for topic, period in ((ARM2_POSE, 10_000), (CAM_LEFT, 33_333)):
+            t = base - 50_000
+            for _ in range(240):
+                t += period + rnd.randint(-2_000, 2_000)
+                mid += 1
+                pose = {"position": {"x": float(mid), "y": 0.0, "z": 0.0},
+                        "orientation": {"x": 0.0, "y": 0.0, "z": 0.0, "w": 1.0}}
+                rows.append({"msg_id": mid, "recording_id": rec, "topic": topic, "stamp_us": t,
+                             "pose": pose if topic == ARM2_POSE else None})
+        t = base
+        for _ in range(10):
+            t += rnd.randint(50_000, 1_500_000)
+            mid += 1
+            rows.append({"msg_id": mid, "recording_id": rec, "topic": SWITCH, "stamp_us": None, "received_us": t,
+                         "flag": rnd.random() < 0.6})
+    recs = spark.createDataFrame(list(starts.items()), "recording_id long, s long").select(
+        "recording_id", F.timestamp_micros("s").alias("started_at"))
+    want = brute.tick_episodes(rows, starts, ARM2_POSE, CAM_LEFT, SWITCH, 33_333)
+    got = collect(episode_ticks(messages(spark, rows), recs, num_partitions=parts),
+                  ["recording_id", "episode_id", "frame_idx", "tick_us", "x", "frame_msg_id"])
+    assert got == want
+    assert len({(r[0], r[1]) for r in want}) > 3
