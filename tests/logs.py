@@ -1,4 +1,4 @@
-"""Building small message logs for tests."""
+"""Building small message logs for tests; every row is made up for the tests."""
 
 import datetime as dt
 

@@ -20,6 +20,7 @@ TOPICS = [CAM_LEFT, ARM1_POSE, ARM1_JOINTS]
 
 
 def generated_log(seed, n_recordings=3, length=400):
+    """A made-up message log: three sensor topics and a record switch per recording."""
     rnd = random.Random(seed)
     rows = []
     mid = 0

@@ -16,6 +16,7 @@ STORED = (f"recording_id long, sample_idx long, stamp timestamp, camera_left_sma
 
 
 def stored_rows(n, rec=7, seed=1):
+    """Made-up stored samples: row i's frame bytes all equal (1 + i) mod 256."""
     rnd = np.random.default_rng(seed)
     t0 = dt.datetime(2026, 2, 3, 10, 0, 0)
     out = []

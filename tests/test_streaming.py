@@ -22,6 +22,7 @@ TOPICS = [CAM_LEFT, ARM1_POSE, ARM1_JOINTS]
 
 
 def arrival_log(seed=5):
+    """A made-up log in arrival order, with late, too-late and unset-stamp messages."""
     rnd = random.Random(seed)
     rows, mid = [], 0
     for rec in (1, 2):
