@@ -246,3 +246,30 @@ def sample_validate(messages: DataFrame, channel_specs: DataFrame, config: str =
     reason = F.coalesce(reason, F.when(width_bad, F.lit("width")))
     return rows.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
         "recording_id", "msg_id", "topic", "reason")
+
+
+SAMPLE_COMPLETE_SQL = """
+WITH s AS (SELECT DISTINCT ON (recording_id, sample_idx) * FROM stored_samples),
+m AS (
+  SELECT recording_id, sample_idx, list_filter([
+      CASE WHEN camera_left_small IS NULL THEN 'camera_left_small' END,
+      CASE WHEN arm1_cp IS NULL OR len(arm1_cp) = 0 OR list_bool_and(list_transform(arm1_cp, lambda v: v = 0))
+           THEN 'arm1_cp' END,
+      CASE WHEN arm1_jp IS NULL OR len(arm1_jp) = 0 OR list_bool_and(list_transform(arm1_jp, lambda v: v = 0))
+           THEN 'arm1_jp' END], lambda c: c IS NOT NULL) AS missing
+  FROM s
+)
+SELECT recording_id, sample_idx, len(missing) = 0 AS complete, missing FROM m
+"""
+
+CONFIG_VALIDATE_SQL = """
+WITH probs AS (
+  SELECT config_name, 'duplicate:' || channel AS p FROM channel_specs GROUP BY config_name, channel HAVING count(*) > 1
+  UNION SELECT config_name, 'unknown_topic:' || topic FROM channel_specs
+        WHERE topic NOT IN (SELECT DISTINCT topic FROM topic_messages)
+  UNION SELECT config_name, 'dtype:' || channel FROM channel_specs WHERE dtype NOT IN ('uint8', 'float64')
+), p AS (SELECT config_name, list(DISTINCT p ORDER BY p) AS problems FROM probs GROUP BY config_name),
+c AS (SELECT config_name, list(channel ORDER BY position) AS channels FROM channel_specs GROUP BY config_name)
+SELECT c.config_name, c.channels, coalesce(p.problems, []) AS problems, len(coalesce(p.problems, [])) = 0 AS valid
+FROM c LEFT JOIN p USING (config_name)
+"""

@@ -69,3 +69,17 @@ def recording_catalog(recordings: DataFrame, messages: DataFrame, stored: DataFr
                       *[F.coalesce(F.col(c), F.lit(0)).alias(c)
                         for c in ("messages", "topics", "stored", "csv_lines", "frame_files")],
                       "calib_id")
+
+
+RECORDING_FOLDERS_SQL = r"""
+WITH r AS (
+  SELECT recording_id, started_at,
+         CASE WHEN coalesce(regexp_replace(name, '^\s+|\s+$', '', 'g'), '') = ''
+              THEN strftime(started_at, '%Y%m%d_%H%M%S') ELSE regexp_replace(name, '^\s+|\s+$', '', 'g') END AS folder
+  FROM robot_recordings
+)
+SELECT recording_id, folder,
+       CASE WHEN row_number() OVER (PARTITION BY lower(folder) ORDER BY started_at, recording_id) = 1
+            THEN 'created' ELSE 'refused' END AS status
+FROM r
+"""
