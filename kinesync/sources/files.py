@@ -38,6 +38,33 @@ def join_path(root: str, rel: str) -> str:
     return root.rstrip("/") + "/" + rel.lstrip("/")
 
 
+def _attempt_suffix() -> str:
+    from pyspark import TaskContext
+
+    ctx = TaskContext.get()
+    return f".tmp-{ctx.stageId()}-{ctx.partitionId()}-{ctx.attemptNumber()}" if ctx else ".tmp-driver"
+
+
+class _CommittedFile:
+    """A file written under an attempt-specific name and moved into place when complete.
+
+    A task attempt that dies midway leaves only its own temporary file, never
+    a truncated target; the attempt that finishes replaces the target whole.
+    """
+
+    def __init__(self, fs, target: str):
+        self.fs, self.target = fs, target
+        self.tmp = target + _attempt_suffix()
+        self.stream = fs.open_output_stream(self.tmp)
+
+    def write(self, data: bytes) -> None:
+        self.stream.write(data)
+
+    def close(self) -> None:
+        self.stream.close()
+        self.fs.move(self.tmp, self.target)
+
+
 WRITTEN = T.StructType([T.StructField("file", T.StringType()), T.StructField("lines", T.LongType())])
 
 
@@ -67,7 +94,7 @@ def write_text_files(rows: DataFrame, root: str, file_col: str, order_col: str,
                     current, count = f, 0
                     target = join_path(base, f)
                     fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
-                    stream = fs.open_output_stream(target)
+                    stream = _CommittedFile(fs, target)
                 stream.write((line + "\n").encode("utf-8"))
                 count += 1
         if stream is not None:
@@ -95,8 +122,9 @@ def write_binary_files(rows: DataFrame, root: str, file_col: str, content_col: s
                 if parent not in made:
                     fs.create_dir(parent, recursive=True)
                     made.add(parent)
-                with fs.open_output_stream(target) as out:
-                    out.write(blob)
+                out = _CommittedFile(fs, target)
+                out.write(blob)
+                out.close()
             yield pa.RecordBatch.from_pydict({"file": names, "bytes": [len(b) for b in blobs]}, schema=None)
 
     return rows.select(file_col, content_col).mapInArrow(write, schema)
