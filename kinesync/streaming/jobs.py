@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from kinesync.functions.geometry import as_array, quat_to_matrix
 from kinesync.functions.images import bmp_encode_udf, resize_udf, to_bgr_udf
+from kinesync.operators.sizing import broadcast_if_small
 from kinesync.plans import dataset
 from kinesync.plans.csv_jobs import JOINT_FILE, JOINT_HEADER, POSE_FILE, POSE_HEADER, indexed_csv_rows
 from kinesync.plans.record import RAW_IDS, RAW_PERIOD_US, RAW_TOPICS, SMALL_SIZE, frame_rel_path
@@ -33,6 +34,7 @@ from kinesync.streaming.kernels import (Chain, EpisodeNumberKernel, FirstSampleK
 from kinesync.streaming.ordered import HORIZON_US, NO_COL, ordered_stream
 from kinesync.streaming.runner import StreamJob, batch_sink, parquet_sink
 from kinesync.streaming.source import Feed, accepted, event_us
+from kinesync.tables import SCHEMAS
 
 
 def keyed(stream: DataFrame, topics: Sequence[str], horizon_us: int = HORIZON_US) -> DataFrame:
@@ -229,34 +231,45 @@ def export_raw_job(spark: SparkSession, log_dir: str, work_dir: str, recordings:
                    horizon_us: int = HORIZON_US, max_files_per_trigger: int | None = 1) -> StreamJob:
     """The raw export on a live log: five topics, the rectified frame gating, 5 Hz, files per kept sample.
 
-    Each micro-batch writes one BMP per kept sample and camera under
-    ``out/files/r<recording>/imgs/...`` (names depend only on the sample, so
-    a replayed batch rewrites identical files), its rows as CSV part files,
-    and the rows into a table whose batch folders are overwritten on replay.
-    ``finish()`` then writes ``pose_data.csv`` and ``joint_data.csv`` for
-    every recording, with headers even when a recording kept no sample.
+    The state holds, per buffered camera message, only the log file it came
+    from; each micro-batch reads the kept frames back from those files
+    (filtered by msg_id) and writes one BMP per kept sample and camera under
+    ``out/files/r<recording>/imgs/...``. Names depend only on the sample, so a
+    replayed batch rewrites identical files. Rows go to CSV part files and to
+    a table whose batch folders are overwritten on replay; ``finish()`` then
+    writes ``pose_data.csv`` and ``joint_data.csv`` for every recording, with
+    headers even when a recording kept no sample.
     """
     starts = recordings.select("recording_id", F.unix_micros("started_at").alias("start_us"))
     recording_ids = recordings.select("recording_id")
     tcode = msgs.topic_code(RAW_TOPICS)
-    img = F.col("image")
-    bmp = bmp_encode_udf(to_bgr_udf(img["data"], img["height"], img["width"], img["encoding"], img["step"]),
-                         img["height"], img["width"])
     arr = T.ArrayType(T.DoubleType())
-    payloads = [("left_bmp", 0, T.StructField("left_bmp", T.BinaryType())),
-                ("right_bmp", 1, T.StructField("right_bmp", T.BinaryType())),
+    payloads = [("left_src", 0, T.StructField("left_src", T.StringType())),
+                ("right_src", 1, T.StructField("right_src", T.StringType())),
                 ("arm1_cp", 3, T.StructField("arm1_cp", arr)), ("arm1_jp", 4, T.StructField("arm1_jp", arr))]
     work = work_dir.rstrip("/")
     files_dir = f"{work}/out/files"
     rows_dir = f"{work}/out/rows"
 
+    def frames_of(df: DataFrame, id_col: str, src_col: str) -> DataFrame:
+        """The kept samples' frames of one camera, read back from their log files."""
+        refs = df.select("recording_id", "sample_idx", F.col(id_col).alias("msg_id"), src_col)
+        sources = [r[0] for r in refs.select(src_col).distinct().collect()]
+        logged = (spark.read.schema(SCHEMAS["topic_messages"]).parquet(*sources)
+                  .select("msg_id", "image").dropDuplicates(["msg_id"]))
+        return refs.join(broadcast_if_small(refs.select("msg_id")).join(logged, "msg_id"), "msg_id")
+
     def write_batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         try:
-            for cam, col in (("left", "left_bmp"), ("right", "right_bmp")):
-                files = df.select(F.concat(F.format_string("r%d/", F.col("recording_id")), frame_rel_path(cam))
-                                  .alias("file"), F.col(col).alias("content"))
-                write_binary_files(files, files_dir, "file", "content").count()
+            if df.limit(1).count():
+                for cam, id_col, src_col in (("left", "left_msg_id", "left_src"), ("right", "right_msg_id", "right_src")):
+                    img = F.col("image")
+                    bgr = to_bgr_udf(img["data"], img["height"], img["width"], img["encoding"], img["step"])
+                    files = frames_of(df, id_col, src_col).select(
+                        F.concat(F.format_string("r%d/", F.col("recording_id")), frame_rel_path(cam)).alias("file"),
+                        bmp_encode_udf(bgr, img["height"], img["width"]).alias("content"))
+                    write_binary_files(files, files_dir, "file", "content").count()
             for values, name in (("arm1_cp", "pose_data"), ("arm1_jp", "joint_data")):
                 lines = df.select(F.format_string(f"r%d/parts/{name}-%06d.csv", F.col("recording_id"),
                                                   F.lit(batch_id)).alias("file"),
@@ -278,23 +291,25 @@ def export_raw_job(spark: SparkSession, log_dir: str, work_dir: str, recordings:
             write_text_files(lines, files_dir, "file", "order", "line").count()
 
     def build(feed):
-        rows = accepted(feed.log.where(F.col("topic").isin(list(RAW_TOPICS))), horizon_us)
+        logged = feed.log.where(F.col("topic").isin(list(RAW_TOPICS))).withColumn("_src", F.col("_metadata.file_path"))
+        rows = accepted(logged, horizon_us)
         rows = (msgs.usable(rows).join(starts, "recording_id")
                 .where(F.unix_micros("stamp") >= F.col("start_us") + F.lit(int(delay_us))))
+        src = F.col("_src")
         ev = rows.select(
             "recording_id", "msg_id", "received_at", F.unix_micros("received_at").alias("received_us"),
             event_us().alias("stamp_us"), tcode.alias("tcode"),
-            F.when(tcode == 0, bmp).alias("left_bmp"), F.when(tcode == 1, bmp).alias("right_bmp"),
+            F.when(tcode == 0, src).alias("left_src"), F.when(tcode == 1, src).alias("right_src"),
             F.when(tcode == 3, as_array(quat_to_matrix(F.col("pose.position"), F.col("pose.orientation"))))
             .alias("arm1_cp"),
             F.when(tcode == 4, F.col("joints.position")).alias("arm1_jp"))
         kernel = WithPayloads(ApproxSyncKernel(len(RAW_TOPICS), SLOP_US, DEPTH, RAW_IDS, RAW_PERIOD_US),
                               RAW_IDS, payloads)
         out = ordered_stream(feed.timed(ev), kernel, ["recording_id"], "stamp_us", ["stamp_us", "msg_id"],
-                             ["stamp_us", "msg_id", "tcode", "left_bmp", "right_bmp", "arm1_cp", "arm1_jp"],
+                             ["stamp_us", "msg_id", "tcode", "left_src", "right_src", "arm1_cp", "arm1_jp"],
                              horizon_us, number=True)
-        samples = out.select("recording_id", F.col(NO_COL).alias("sample_idx"), "stamp_us", "left_bmp",
-                             "right_bmp", "arm1_cp", "arm1_jp")
+        samples = out.select("recording_id", F.col(NO_COL).alias("sample_idx"), "stamp_us", "left_msg_id",
+                             "right_msg_id", "left_src", "right_src", "arm1_cp", "arm1_jp")
         return {"samples": (samples, batch_sink(write_batch))}
 
     return StreamJob(spark, log_dir, work_dir, build, max_files_per_trigger, on_finish=assemble_csv)
