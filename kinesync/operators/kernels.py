@@ -142,6 +142,13 @@ class ThrottleKernel(Kernel):
                 return i
         return len(firsts)
 
+    def candidate_exit(self, entry, index: int, firsts, exit_state):
+        """The exit state of a run entered with ``entry``, from its candidate's exit state.
+
+        The last candidate keeps no row, so the entry state passes through unchanged.
+        """
+        return exit_state if index < len(firsts) else entry
+
     def feed(self, state, cols):
         stamps = cols["stamp_us"]
         ids = cols["msg_id"]

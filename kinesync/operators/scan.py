@@ -277,7 +277,8 @@ class OrderedScan:
                 if s.single:
                     firsts, states, counts = pickle.loads(s.cands)
                     k = kernel.classify(exits[prev], firsts)
-                    exits[pid], n_last[pid] = states[k], counts[k]
+                    exits[pid] = kernel.candidate_exit(exits[prev], k, firsts, states[k])
+                    n_last[pid] = counts[k]
             offsets = {}
             for pid, prev in sorted(cont.items()):
                 carried_n = n_last[prev]

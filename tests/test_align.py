@@ -255,3 +255,12 @@ def test_episode_ticks_match_rule(spark, parts):
                   ["recording_id", "episode_id", "frame_idx", "tick_us", "x", "frame_msg_id"])
     assert got == want
     assert len({(r[0], r[1]) for r in want}) > 3
+
+
+def test_rate_limit_when_whole_partitions_keep_nothing(spark):
+    # Two rows per partition, ten microseconds apart, and a period spanning several partitions.
+    rows = [{"msg_id": i + 1, "recording_id": 1, "topic": ARM1_POSE, "stamp_us": i * 10} for i in range(40)]
+    want = brute.rate_limit(rows, ARM1_POSE, 75)
+    got = collect(align.rate_limit(messages(spark, rows), period_us=75, num_partitions=20),
+                  ["recording_id", "msg_id", "stamp_us"])
+    assert got == want
