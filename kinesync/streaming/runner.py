@@ -22,10 +22,17 @@ Sink = Callable[[DataFrame, str, str], object]
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep large per-recording state in RocksDB unless the session chose a provider."""
+    """Keep large per-recording state in RocksDB and checkpoint only its changes, unless the session chose.
+
+    With changelog checkpointing a micro-batch uploads the keys it changed
+    instead of a snapshot of all state.
+    """
     key = "spark.sql.streaming.stateStore.providerClass"
     if not spark.conf.get(key, None) or "HDFSBackedStateStoreProvider" in spark.conf.get(key):
         spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    changelog = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+    if changelog not in spark.conf.getAll:
+        spark.conf.set(changelog, "true")
 
 
 def parquet_sink(partition_cols: tuple[str, ...] = ()) -> Sink:
@@ -86,9 +93,16 @@ class StreamJob:
                 raise q.exception()
 
     def finish(self) -> None:
-        """Signal end of input and flush: one run moves the watermark, the next releases the state."""
-        for step in ("watermark", "flush"):
-            write_end_marker(self.spark, self.control, f"end-{step}")
+        """Signal end of input and flush every buffer.
+
+        The run that reads the marker moves the watermark; Spark then runs one
+        more batch without data, which fires every timer and releases the
+        state. Where those batches are switched off, a second marker forces it.
+        """
+        write_end_marker(self.spark, self.control, "end-watermark")
+        self.run()
+        if self.spark.conf.get("spark.sql.streaming.noDataMicroBatches.enabled", "true").lower() != "true":
+            write_end_marker(self.spark, self.control, "end-flush")
             self.run()
         if self.on_finish is not None:
             self.on_finish(self)

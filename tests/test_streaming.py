@@ -132,3 +132,15 @@ def test_stream_ingest_stores_each_message_once(spark, tmp_path):
     assert loaded.count() == loaded.select("msg_id").distinct().count() == acc.select("msg_id").distinct().count()
     cols = ["recording_id", "topic", "messages", "copies", "first_stamp_us", "last_stamp_us", "late"]
     assert rows_of(sj.read_ingest_summary(job), cols) == rows_of(stats.message_ingest_summary(acc), cols)
+
+
+def test_stream_flushes_without_empty_batches(spark, tmp_path):
+    key = "spark.sql.streaming.noDataMicroBatches.enabled"
+    spark.conf.set(key, "false")
+    try:
+        job, acc = run_job(spark, tmp_path,
+                           lambda log, work: sj.rate_limit_job(spark, log, work, horizon_us=HORIZON_US))
+    finally:
+        spark.conf.set(key, "true")
+    cols = ["recording_id", "msg_id", "stamp_us"]
+    assert rows_of(sj.read_rate_limit(job), cols) == rows_of(align.rate_limit(acc), cols)
