@@ -8,3 +8,11 @@ compose with ``DataFrame.transform``.
 """
 
 __all__ = ["session", "tables"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions and classes of this package travel with the tasks that use them, so Python
+# workers (and the driver-side runner of stateful streams) need no installed copy.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

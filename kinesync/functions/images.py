@@ -12,6 +12,7 @@ import struct
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -166,3 +167,38 @@ def weighted_byte_sum(data: bytes) -> int:
     """Position-weighted byte sum, a compact fingerprint of a frame for comparisons."""
     a = np.frombuffer(data, dtype=np.uint8).astype(np.int64)
     return int((a * np.arange(1, len(a) + 1, dtype=np.int64)).sum())
+
+
+# -- JVM-side header checks -----------------------------------------------------
+
+def _le(content: Column, offset: int, n: int) -> Column:
+    """Unsigned little-endian integer of ``n`` bytes at 0-based ``offset`` of a binary column."""
+    digits = [F.hex(F.substring(content, offset + i + 1, 1)) for i in reversed(range(n))]
+    return F.conv(F.concat(*digits), 16, 10).cast("long")
+
+
+def _signed32(v: Column) -> Column:
+    return F.when(v >= F.lit(1 << 31), v - F.lit(1 << 32)).otherwise(v)
+
+
+def bmp_header_valid(content: Column) -> Column:
+    """Whether binary ``content`` is a complete 24-bit uncompressed BMP, from its 54-byte header and length.
+
+    The same test as :func:`bmp_decode`, as Column expressions: only the
+    header is examined, so pixels never leave the JVM.
+    """
+    length = F.octet_length(content)
+    offset = _le(content, 10, 4)
+    info_size = _le(content, 14, 4)
+    width = _signed32(_le(content, 18, 4))
+    height = _signed32(_le(content, 22, 4))
+    planes = _le(content, 26, 2)
+    bits = _le(content, 28, 2)
+    compression = _le(content, 30, 4)
+    h = F.abs(height)
+    stride = F.floor((width * 3 + 3) / 4) * 4
+    ok = ((length >= BMP_HEADER_BYTES) & (F.substring(content, 1, 2) == F.lit(b"BM"))
+          & (info_size >= 40) & (bits == 24) & (compression == 0) & (width > 0) & (height != 0) & (planes == 1)
+          & (offset >= BMP_HEADER_BYTES) & (h <= 1 << 16) & (width <= 1 << 16)
+          & (offset + stride * h <= length))
+    return F.coalesce(F.when(length >= BMP_HEADER_BYTES, ok), F.lit(False))

@@ -190,12 +190,6 @@ def ordered_stream(events: DataFrame, kernel: Kernel, key_cols: Sequence[str], e
     if number:
         out_fields.append(T.StructField(NO_COL, T.LongType()))
     out_schema = T.StructType(out_fields)
-    # Spark also unpickles the processor in a Python process on the driver that does not see
-    # files added with addPyFile; pickling this package's code by value makes it self-contained.
-    import kinesync
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(kinesync)
     processor = _OrderedProcessor(kernel, key_cols, event_col, order_cols, feed_cols, keep_cols, int(horizon_us),
                                   number, [f.name for f in out_fields])
     return events.groupBy(*key_cols).transformWithStateInPandas(processor, out_schema, "Append", "EventTime")

@@ -131,3 +131,30 @@ def test_append_continues_positions(spark, tmp_path):
         record.append_samples(spark, first, path, "b")
     idx = sorted(r.sample_idx for r in spark.read.parquet(path).collect())
     assert idx == list(range(6))
+
+
+def test_header_check_agrees_with_decoder(spark):
+    # Made-up files: valid BMPs, then truncated, re-headered and junk variants.
+    import struct
+
+    rnd = np.random.default_rng(9)
+    blobs = [b"", b"BM", b"hello, not an image", images.bmp_encode(bytes(3 * 5 * 3), 3, 5)]
+    for _ in range(150):
+        h, w = int(rnd.integers(1, 7)), int(rnd.integers(1, 9))
+        good = bytearray(images.bmp_encode(rnd.integers(0, 256, h * w * 3, dtype=np.uint8).tobytes(), h, w))
+        kind = int(rnd.integers(0, 6))
+        if kind == 1:
+            good = good[: int(rnd.integers(0, len(good)))]
+        elif kind == 2:
+            struct.pack_into("<H", good, 28, int(rnd.choice([8, 24, 32])))
+        elif kind == 3:
+            struct.pack_into("<i", good, 22, -h if rnd.random() < 0.5 else 0)
+        elif kind == 4:
+            struct.pack_into("<I", good, 10, int(rnd.integers(0, 80)))
+        elif kind == 5:
+            struct.pack_into("<i", good, 18, int(rnd.integers(-3, 12)))
+        blobs.append(bytes(good))
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(blobs)], "i int, content binary")
+    got = {r.i: r.ok for r in df.select("i", images.bmp_header_valid(F.col("content")).alias("ok")).collect()}
+    assert got == {i: images.bmp_decode(b) is not None for i, b in enumerate(blobs)}
+    assert 0 < sum(got.values()) < len(blobs)
