@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import hashlib
-import io
 import os
 import tempfile
 import uuid
-import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -24,46 +21,6 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-_SHIPPED: set[str] = set()
-
-
-def _package_zip() -> bytes:
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
-        for base, dirs, files in os.walk(pkg_dir):
-            dirs[:] = sorted(d for d in dirs if d != "__pycache__")
-            for f in sorted(files):
-                if f.endswith(".py") or f.endswith(".sql"):
-                    full = os.path.join(base, f)
-                    zf.write(full, os.path.join("kinesync", os.path.relpath(full, pkg_dir)))
-    return buf.getvalue()
-
-
-def ship_package(spark: SparkSession, root: str) -> None:
-    """Make this package importable in Python workers (once per application).
-
-    Equivalent to ``--py-files``: the package is zipped on the driver, stored
-    under the shared folder ``root`` and added to the SparkContext, so
-    executors run the same version as the driver.
-    """
-    from kinesync.sources.files import _filesystem, join_path
-
-    sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
-        return
-    data = _package_zip()
-    name = f"kinesync-{hashlib.sha256(data).hexdigest()[:16]}.zip"
-    fs, base = _filesystem(root)
-    folder = join_path(base, "packages")
-    fs.create_dir(folder, recursive=True)
-    with fs.open_output_stream(join_path(folder, name)) as out:
-        out.write(data)
-    sc.addPyFile(f"{root.rstrip('/')}/packages/{name}")
-    _SHIPPED.add(app)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
@@ -81,7 +38,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             configured = tempfile.mkdtemp(prefix=LOCAL_CHECKPOINT_PREFIX)
         sc.setCheckpointDir(configured)
         current = sc.getCheckpointDir() or configured
-    ship_package(spark, current)
     return current
 
 

@@ -7,7 +7,6 @@ and some copies arrive in a later file than their original.
 
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from logs import messages
