@@ -200,6 +200,11 @@ def dataset_scan(spark: SparkSession, root: str) -> DataFrame:
     return dataset.dataset_scan(_t(spark, root).stored_samples)
 
 
+def channel_select(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return dataset.channel_select(t.stored_samples, t.channel_specs, t.robot_recordings)
+
+
 def dataset_describe(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_dir(spark, "describe")
     dataset.write_manifest(out)

@@ -31,6 +31,28 @@ def dataset_scan(stored: DataFrame, channels: Sequence[str] = ("arm1_cp", "arm1_
     return distinct_samples(stored, *channels).select(*KEY, *channels)
 
 
+def channel_select(stored: DataFrame, channel_specs: DataFrame, recordings: DataFrame,
+                   config: str = "hand_eye_small") -> DataFrame:
+    """Stored samples of the recordings made with ``config``, with its channels as columns in its order.
+
+    The configuration is the ordered channel list of ``channel_specs`` (a
+    small fixed table read on the driver). A configuration that names a
+    channel twice, or a channel the dataset does not store, is an error.
+    """
+    names = [c["channel"] for c in config_topics(channel_specs, config)]
+    if not names:
+        raise ValueError(f"unknown configuration {config}")
+    twice = sorted({n for n in names if names.count(n) > 1})
+    if twice:
+        raise ValueError(f"configuration {config} names channels twice: {twice}")
+    absent = [n for n in names if n not in STORED_CHANNELS]
+    if absent:
+        raise ValueError(f"configuration {config} names channels the dataset lacks: {absent}")
+    users = recordings.where(F.col("config_name") == config).select("recording_id")
+    rows = distinct_samples(stored, *names).join(broadcast_if_small(users), "recording_id", "left_semi")
+    return rows.select(*KEY, *names)
+
+
 def bad_shape(channel: str) -> F.Column:
     c = F.col(channel)
     if channel == "camera_left_small":
@@ -273,3 +295,10 @@ c AS (SELECT config_name, list(channel ORDER BY position) AS channels FROM chann
 SELECT c.config_name, c.channels, coalesce(p.problems, []) AS problems, len(coalesce(p.problems, [])) = 0 AS valid
 FROM c LEFT JOIN p USING (config_name)
 """
+
+
+CHANNEL_SELECT_SQL = """
+SELECT DISTINCT ON (s.recording_id, s.sample_idx) s.recording_id, s.sample_idx, s.camera_left_small, s.arm1_cp, s.arm1_jp
+FROM stored_samples s
+WHERE s.recording_id IN (SELECT recording_id FROM robot_recordings WHERE config_name = 'hand_eye_small')
+"""

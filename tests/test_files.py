@@ -158,3 +158,20 @@ def test_header_check_agrees_with_decoder(spark):
     got = {r.i: r.ok for r in df.select("i", images.bmp_header_valid(F.col("content")).alias("ok")).collect()}
     assert got == {i: images.bmp_decode(b) is not None for i, b in enumerate(blobs)}
     assert 0 < sum(got.values()) < len(blobs)
+
+
+def test_channel_select_follows_the_configuration(spark):
+    specs = spark.createDataFrame(
+        [(1, "c", 0, "arm1_jp", "t", "m", "float64", [6], 100, "gzip", "joint_positions", None),
+         (2, "c", 1, "arm1_cp", "t", "m", "float64", [4, 4], 100, "gzip", "pose_matrix", None),
+         (3, "dup", 0, "arm1_cp", "t", "m", "float64", [4, 4], 100, "gzip", "pose_matrix", None),
+         (4, "dup", 1, "arm1_cp", "t", "m", "float64", [4, 4], 100, "gzip", "pose_matrix", None)],
+        "spec_id long, config_name string, position int, channel string, topic string, msg_type string, "
+        "dtype string, shape array<int>, chunk_rows int, compression string, decoder string, resize_to array<int>")
+    recs = spark.createDataFrame([(7, "c"), (8, "other")], "recording_id long, config_name string")
+    stored = spark.createDataFrame(stored_rows(3) + stored_rows(2, rec=8), STORED)
+    out = dataset.channel_select(stored, specs, recs, "c")
+    assert out.columns == ["recording_id", "sample_idx", "arm1_jp", "arm1_cp"]
+    assert sorted(r.sample_idx for r in out.collect()) == [0, 1, 2]
+    with pytest.raises(ValueError):
+        dataset.channel_select(stored, specs, recs, "dup")
