@@ -130,7 +130,9 @@ class OrderedScan:
         self.columns = list(df.columns)
         n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         keys = self.group_cols + self.order_cols
-        ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+        # Copies share every key; dropping them first aggregates map-side, so even a message
+        # copied into a large share of all rows never crowds one range partition.
+        ranged = df.dropDuplicates(keys).repartitionByRange(n, *keys).sortWithinPartitions(*keys)
         # Materialise once: every pass must see the same partition boundaries,
         # and the checkpoint cuts the lineage so a lost executor re-reads it.
         self.data = ranged.checkpoint(eager=True)

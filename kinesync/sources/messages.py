@@ -102,8 +102,8 @@ def topic_code(topics: Sequence[str]) -> Column:
 def stamped_keys(messages: DataFrame, topics: Sequence[str]) -> DataFrame:
     """(recording_id, stamp_us, msg_id, tcode) of the stamped messages of ``topics``.
 
-    Copies are not removed here; the ordered scans drop them for free because
-    copies sort next to each other.
+    Copies are not removed here; the ordered scans drop them, aggregating
+    map-side before their range shuffle.
     """
     return (messages.where(F.col("topic").isin(list(topics)) & F.col("stamp").isNotNull())
             .select("recording_id", F.unix_micros("stamp").alias("stamp_us"), "msg_id",

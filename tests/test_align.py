@@ -264,3 +264,12 @@ def test_rate_limit_when_whole_partitions_keep_nothing(spark):
     got = collect(align.rate_limit(messages(spark, rows), period_us=75, num_partitions=20),
                   ["recording_id", "msg_id", "stamp_us"])
     assert got == want
+
+
+def test_scan_survives_a_message_copied_many_times(spark):
+    # One made-up message repeated into most rows of the log.
+    rows = [{"msg_id": i + 1, "recording_id": 1, "topic": ARM1_POSE, "stamp_us": i * 30_000} for i in range(200)]
+    rows += [dict(rows[50]) for _ in range(3_000)]
+    want = brute.rate_limit(rows, ARM1_POSE, 50_000)
+    got = collect(align.rate_limit(messages(spark, rows), num_partitions=8), ["recording_id", "msg_id", "stamp_us"])
+    assert got == want
