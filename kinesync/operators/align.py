@@ -50,7 +50,7 @@ def align_keys(keys: DataFrame, n_topics: int, id_cols: Sequence[str], slop_us:
     # in one pass, while the alignment state forgets within the slop.
     samples = scan.run(ApproxSyncKernel(n_topics, slop_us, depth, id_cols)).select(
         "recording_id", "stamp_us", F.col("trigger_id").alias("msg_id"), "spread_us", *id_cols)
-    limit = OrderedScan(samples, ["recording_id"], ["stamp_us", "msg_id"], num_partitions)
+    limit = OrderedScan(samples, ["recording_id"], ["stamp_us", "msg_id"], num_partitions, already_distinct=True)
     carry = [limit.schema[c] for c in ("spread_us", *id_cols)]
     kept = limit.run(ThrottleKernel(period_us, carry), number=True)
     return kept.select("recording_id", F.col(NO_COL).alias("sample_no"), "stamp_us", "spread_us",
@@ -158,8 +158,8 @@ def number_episodes(rows: DataFrame, episode_key: list[str], order_cols: list[st
                     idx_col: str) -> DataFrame:
     """episode_id: 0-based rank of the episode key per recording; ``idx_col``: position within it."""
     eps = rows.select("recording_id", *episode_key).distinct()
-    eps = dense_index(eps, ["recording_id"], episode_key, "episode_id")
-    rows = dense_index(rows, ["recording_id", *episode_key], order_cols, idx_col)
+    eps = dense_index(eps, ["recording_id"], episode_key, "episode_id", already_distinct=True)
+    rows = dense_index(rows, ["recording_id", *episode_key], order_cols, idx_col, already_distinct=True)
     return rows.join(eps, ["recording_id", *episode_key])
 
 
@@ -168,7 +168,7 @@ def sample_index(messages: DataFrame) -> DataFrame:
     rows = (messages.where(F.col("stamp").isNotNull())
             .select("recording_id", "topic", "msg_id", F.unix_micros("stamp").alias("stamp_us"))
             .dropDuplicates(["msg_id"]))
-    return dense_index(rows, ["recording_id", "topic"], ["stamp_us", "msg_id"], "idx").select(
+    return dense_index(rows, ["recording_id", "topic"], ["stamp_us", "msg_id"], "idx", already_distinct=True).select(
         "recording_id", "topic", "msg_id", "idx")
 
 

@@ -36,13 +36,14 @@ class PassKernel(Kernel):
 
 
 def dense_index(df: DataFrame, group_cols: list[str], order_cols: list[str], out_col: str,
-                num_partitions: int | None = None) -> DataFrame:
+                num_partitions: int | None = None, already_distinct: bool = False) -> DataFrame:
     """Add ``out_col``: 0-based position of each row in its group, in ``order_cols`` order.
 
     ``order_cols`` must make rows unique within a group; rows equal in all of
-    the group and order columns are treated as copies and kept once.
+    the group and order columns are treated as copies and kept once. Pass
+    ``already_distinct`` when no two rows share those columns.
     """
-    scan = OrderedScan(df, list(group_cols), list(order_cols), num_partitions)
+    scan = OrderedScan(df, list(group_cols), list(order_cols), num_partitions, already_distinct)
     rest = [c for c in df.columns if c not in group_cols]
     out = scan.run(PassKernel([scan.schema[c] for c in rest]), number=True)
     return out.select(*df.columns, F.col(NO_COL).alias(out_col))

@@ -122,7 +122,7 @@ class OrderedScan:
     """
 
     def __init__(self, df: DataFrame, group_cols: list[str], order_cols: list[str],
-                 num_partitions: int | None = None):
+                 num_partitions: int | None = None, already_distinct: bool = False):
         spark = df.sparkSession
         checkpoint_root(spark)
         self.group_cols = list(group_cols)
@@ -131,8 +131,11 @@ class OrderedScan:
         n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         keys = self.group_cols + self.order_cols
         # Copies share every key; dropping them first aggregates map-side, so even a message
-        # copied into a large share of all rows never crowds one range partition.
-        ranged = df.dropDuplicates(keys).repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+        # copied into a large share of all rows never crowds one range partition. Inputs
+        # already unique in their keys skip that shuffle.
+        if not already_distinct:
+            df = df.dropDuplicates(keys)
+        ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
         # Materialise once: every pass must see the same partition boundaries,
         # and the checkpoint cuts the lineage so a lost executor re-reads it.
         self.data = ranged.checkpoint(eager=True)

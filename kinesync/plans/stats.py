@@ -78,7 +78,8 @@ def stamped_distinct(messages: DataFrame) -> DataFrame:
 
 def sample_rate(messages: DataFrame) -> DataFrame:
     """Gap to the previous message of the same recording and topic, and its frequency."""
-    scan = OrderedScan(stamped_distinct(messages), ["recording_id", "topic"], ["stamp_us", "msg_id"])
+    scan = OrderedScan(stamped_distinct(messages), ["recording_id", "topic"], ["stamp_us", "msg_id"],
+                       already_distinct=True)
     gaps = scan.run(GapKernel())
     dt = F.col("dt_us")
     return gaps.select("recording_id", "topic", "msg_id", "dt_us", F.when(dt != 0, F.lit(1e6) / dt).alias("rate_hz"))
@@ -95,7 +96,7 @@ def topic_rate_summary(messages: DataFrame) -> DataFrame:
     """Per recording and topic: count, lower-median gap, largest gap and gaps over 2.5 medians."""
     gaps = sample_rate(messages).where(F.col("dt_us").isNotNull())
     counts = stamped_distinct(messages).groupBy("recording_id", "topic").agg(F.count(F.lit(1)).alias("messages"))
-    ranked = dense_index(gaps, ["recording_id", "topic"], ["dt_us", "msg_id"], "rank")
+    ranked = dense_index(gaps, ["recording_id", "topic"], ["dt_us", "msg_id"], "rank", already_distinct=True)
     n_gaps = gaps.groupBy("recording_id", "topic").agg(F.count(F.lit(1)).alias("n"), F.max("dt_us").alias("max_dt_us"))
     med = (ranked.join(n_gaps, ["recording_id", "topic"])
            .where(F.col("rank") == F.ceil(F.col("n") / 2) - 1)
