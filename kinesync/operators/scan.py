@@ -9,12 +9,20 @@ not put a whole recording into one task.
 group is split over many partitions. Each partition runs a small state
 machine (a *kernel*) over its rows in order inside ``mapInArrow``. Only the
 first group of a partition may have started earlier, and its entry state is
-the exit state of the previous partition. Entry states are found by
-fixed-point iteration: run the predecessors, hand their exit states on, and
-re-run only the partitions whose entry changed. Kernel states forget the past
-quickly, so this usually settles after one extra pass. The answer is the same
-as one sequential pass in every case, because the iteration only stops once
-every entry state equals the exit state of its predecessor.
+the exit state of the previous partition. A first pass runs every partition
+from a fresh state and reports its edges. Then the entry states are found in
+one of three ways:
+
+* kernels with an associative state (``combine``) fold the fresh exit
+  states along each chain on the driver;
+* kernels whose entry state matters only through a few rows at the start of
+  a partition (``candidates`` and ``classify``) run every possible entry
+  class in that first pass, and the driver picks the right one in order;
+* other kernels iterate: partitions whose entry changed run again until no
+  entry changes. Their states forget the past quickly, so this settles
+  after a pass or two.
+
+In every case the answer is the same as one sequential pass.
 
 Output rows can be numbered 0-based within their group in emission order:
 each partition numbers its own outputs and adds the count of the group's
