@@ -52,3 +52,47 @@ def test_alignment_in_pieces_equals_the_rule(case, slop, depth):
         got += list(zip(out["stamp_us"], out["spread_us"], out["a"], out["b"], out["c"]))
     want = [tuple(r[2:]) for r in brute.approx_sync(rows, TOPICS, slop, depth)]
     assert [tuple(int(x) for x in g) for g in got] == want
+
+
+@st.composite
+def split_rows(draw, kinds):
+    n = draw(st.integers(1, 30))
+    rows = sorted((draw(st.integers(0, 100)), draw(st.sampled_from(kinds)), i, draw(st.integers(0, 2)))
+                  for i in range(n))
+    cuts = sorted(draw(st.lists(st.integers(0, n), max_size=3)))
+    return rows, cuts
+
+
+def fold(kernel, cols, cuts):
+    """Combine the fresh exit states of each piece, as partition edges are resolved."""
+    n = len(next(iter(cols.values())))
+    state = kernel.start()
+    for lo, hi in zip([0, *cuts], [*cuts, n]):
+        fresh, _ = kernel.feed(kernel.start(), {c: a[lo:hi] for c, a in cols.items()})
+        state = kernel.combine(state, fresh)
+    return state
+
+
+@settings(max_examples=300, deadline=None)
+@given(case=split_rows([0, 0, 1]))
+def test_hold_state_folds_like_one_pass(case):
+    from kinesync.operators.kernels import HoldKernel
+
+    rows, cuts = case
+    k = HoldKernel(3, ["a", "b", "c"])
+    cols = {"t_us": np.array([r[0] for r in rows]), "kind": np.array([r[1] for r in rows]),
+            "msg_id": np.array([r[2] for r in rows]), "tcode": np.array([r[3] for r in rows])}
+    whole, _ = k.feed(k.start(), cols)
+    assert fold(k, cols, cuts) == whole
+
+
+@settings(max_examples=300, deadline=None)
+@given(case=split_rows([0]))
+def test_gap_state_folds_like_one_pass(case):
+    from kinesync.operators.kernels import GapKernel
+
+    rows, cuts = case
+    k = GapKernel()
+    cols = {"stamp_us": np.array([r[0] for r in rows], dtype=np.int64), "msg_id": np.array([r[2] for r in rows])}
+    whole, _ = k.feed(k.start(), cols)
+    assert fold(k, cols, cuts) == whole
