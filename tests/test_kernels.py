@@ -96,3 +96,21 @@ def test_gap_state_folds_like_one_pass(case):
     cols = {"stamp_us": np.array([r[0] for r in rows], dtype=np.int64), "msg_id": np.array([r[2] for r in rows])}
     whole, _ = k.feed(k.start(), cols)
     assert fold(k, cols, cuts) == whole
+
+
+@settings(max_examples=300, deadline=None)
+@given(case=split_rows([0]))
+def test_running_max_state_folds_like_one_pass(case):
+    from kinesync.operators.kernels import RunningMaxKernel
+
+    rows, cuts = case
+    k = RunningMaxKernel()
+    cols = {"value": np.array([r[3] * 37 - r[0] for r in rows], dtype=np.int64), "msg_id": np.array([r[2] for r in rows])}
+    whole, want = k.feed(k.start(), cols)
+    assert fold(k, cols, cuts) == whole
+    state, got = k.start(), []
+    n = len(rows)
+    for lo, hi in zip([0, *cuts], [*cuts, n]):  # continuing from each folded state gives the same flags
+        state, out = k.feed(state, {c: a[lo:hi] for c, a in cols.items()})
+        got += list(out["below"])
+    assert got == list(want["below"])
