@@ -136,13 +136,14 @@ def _differences(like: Likeness):
     |D(x)| + |D(y)| - 2|D(x) & D(y)|. If x isn't linked to c then |D(x)| > k(|x| + |c|), and since D(y) has at least
     ||y| - |c|| shingles, x and y can only be linked if D(x) and D(y) share some. In one fixed order of all shingles,
     the first few of each already share one: all but the number that must be shared, plus one. Shingles that c lacks
-    come first, since few documents have them.
+    come first, since few documents have them. ``still`` counts the shingles of D(x) from this one on: a pair that first
+    meets here shares no more than that.
     """
     k = (100 - like.similar_of_100) / (100 + like.similar_of_100)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, centres, elements, apart = [], [], [], []
+            nodes, elements, apart, places, sizes = [], [], [], [], []
             loose = batch.column("loose").to_pylist()
             for i, (x, c) in enumerate(_pair_sets(batch)):
                 own, gone = x[~_common(x, c)], c[~_common(c, x)]
@@ -153,12 +154,16 @@ def _differences(like: Likeness):
                     elements.append(few)
                     nodes.append(np.full(len(few), i))
                     apart.append(np.full(len(few), is_loose))
-            at = pa.array(np.concatenate(nodes) if nodes else np.zeros(0, np.int64))
+                    places.append(len(d) - np.arange(len(few)))
+                    sizes.append(np.full((len(few), 2), (len(d), len(x))))
+            if not nodes:
+                continue
+            at, sizes = pa.array(np.concatenate(nodes)), np.concatenate(sizes)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("a").take(at), batch.column("b").take(at),
-                 pa.array((np.concatenate(elements) if elements else np.zeros(0, np.uint64)).view(np.int64)),
-                 pa.array(np.concatenate(apart).astype(bool) if apart else np.zeros(0, bool))],
-                ["node", "centre", "element", "loose"])
+                 pa.array(np.concatenate(elements).view(np.int64)), pa.array(np.concatenate(apart)),
+                 pa.array(np.concatenate(places)), pa.array(sizes[:, 0]), pa.array(sizes[:, 1])],
+                ["node", "centre", "element", "loose", "still", "apart", "shingles"])
 
     return run
 
@@ -199,6 +204,7 @@ def near_copy_components(documents: DataFrame, like: Likeness = Likeness()) -> D
     central = met.groupBy("node").agg(F.sum("size").alias("weight"))
     centres = (met.join(central, "node").groupBy("bucket")
                .agg(F.max(F.struct("weight", "node"))["node"].alias("b")))
+    texts = saved(texts.join(central, "node", "left_semi"))
     spokes = saved(met.join(centres, "bucket").where("node <> b").select(F.col("node").alias("a"), "b").distinct())
     compared = saved(_with_sets(texts, spokes, like).mapInArrow(_compare(like), "a long, b long, linked boolean"))
     links = compared.where("linked").select("a", "b")
@@ -222,12 +228,14 @@ def _links_beside_centres(texts: DataFrame, compared: DataFrame, groups: DataFra
                     .where("members > 1 and any_loose").select("b"))
     members = saved(known.join(open_centres, "b"))
     parts = (_with_sets(texts, members.select("a", "b", "loose"), like, "loose")
-             .mapInArrow(_differences(like), "node long, centre long, element long, loose boolean"))
+             .mapInArrow(_differences(like), "node long, centre long, element long, loose boolean, still long, apart long, shingles long"))
     parts = saved(parts.join(members.select(F.col("a").alias("node"), F.col("b").alias("centre"), F.col("group_a").alias("group")),
                              ["node", "centre"]))
-    loose = parts.where("loose").select("centre", "element", F.col("node").alias("a"), F.col("group").alias("of_a"))
-    others = parts.where("not loose").select("centre", "element", F.col("node").alias("b"), F.col("group").alias("of_b"))
-    pairs = saved(loose.join(others, ["centre", "element"]).where("of_a <> of_b")
+    side = lambda s: ["centre", "element", F.col("node").alias(s), *[F.col(c).alias(f"{c}_{s}") for c in ("group", "still", "apart", "shingles")]]
+    loose, others = parts.where("loose").select(*side("a")), parts.where("not loose").select(*side("b"))
+    can_link = (F.lit(100 + like.similar_of_100) * (F.col("apart_a") + F.col("apart_b") - 2 * F.least("still_a", "still_b"))
+                <= F.lit(100 - like.similar_of_100) * (F.col("shingles_a") + F.col("shingles_b")))
+    pairs = saved(loose.join(others, ["centre", "element"]).where((F.col("group_a") != F.col("group_b")) & can_link)
                   .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     return (_with_sets(texts, pairs, like).mapInArrow(_compare(like), "a long, b long, linked boolean")
             .where("linked").select("a", "b"))
