@@ -62,9 +62,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return ends - ends[0], whole[ends[0]:ends[-1]]
 
 
-def word_spans(ends: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(starts, stops, first)``: each word's byte range, and row ``i`` holds words ``first[i]:first[i + 1]``."""
-    inside = ~_IS_SPACE[data]
+def word_spans(ends: np.ndarray, data: np.ndarray, inside: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(starts, stops, first)``: each word's byte range, and row ``i`` holds words ``first[i]:first[i + 1]``.
+
+    ``inside`` marks the bytes of words where they aren't all but white space.
+    """
+    inside = ~_IS_SPACE[data] if inside is None else inside
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     cut = ends[(ends > 0) & (ends < len(data))]
@@ -79,9 +82,14 @@ def word_spans(ends: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def hashed_words(ends: np.ndarray, data: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """``(hashes, first)``: a 64-bit hash of every word, and row ``i`` holds words ``first[i]:first[i + 1]``."""
+    starts, stops, first = word_spans(ends, data)
+    return hashed_spans(data, starts, stops, lower), first
+
+
+def hashed_spans(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, lower: bool = False) -> np.ndarray:
+    """A 64-bit hash of each byte range; the ranges are in order and don't overlap."""
     if lower:
         data = _LOWER[data]
-    starts, stops, first = word_spans(ends, data)
     out = np.empty(len(starts), np.uint64)
     at = 0
     while at < len(starts):  # stretches of text, so that the sums below stay small beside a very long row
@@ -92,7 +100,13 @@ def hashed_words(ends: np.ndarray, data: np.ndarray, lower: bool = False) -> tup
         s, e = starts[at:to] - lo, stops[at:to] - lo
         out[at:to] = (sums[e] - sums[s]) * _powers(_BASE_INVERSE, hi - lo)[s]
         at = to
-    return mix(out), first
+    return mix(out)
+
+
+def totals(marks: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The sum of ``marks`` over each row's stretch ``ends[i]:ends[i + 1]``."""
+    sums = np.concatenate(([0], np.cumsum(marks, dtype=np.int64)))
+    return sums[ends[1:]] - sums[ends[:-1]]
 
 
 def hashed_runs(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
