@@ -100,6 +100,13 @@ def fit_quality(documents: DataFrame, labels: DataFrame, max_labels: int = 20_00
     return fit_trees(x, rows["good"].to_numpy(np.float64), MONOTONIC)
 
 
+def _verdicts(trees: Trees, needed: float, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    counts, x = statistics(rows)
+    score = trees.score(x)
+    failed = (counts[:, 0] < 10) | (100 * counts[:, 4] > 20 * counts[:, 0])
+    return counts, failed, 1 / (1 + np.exp(-score)), ~failed & (score >= needed)
+
+
 def judge(documents: DataFrame, trees: Trees, min_good: float = 0.2) -> DataFrame:
     """One row per row: ``doc_id``, the statistics, ``base_failed``, ``good`` (probability) and ``kept``.
 
@@ -113,13 +120,21 @@ def judge(documents: DataFrame, trees: Trees, min_good: float = 0.2) -> DataFram
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in row_blocks(batch, "text"):
-                counts, x = statistics(rows)
-                score = trees.score(x)
-                failed = (counts[:, 0] < 10) | (100 * counts[:, 4] > 20 * counts[:, 0])
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), *[pa.array(c) for c in counts.T], pa.array(failed),
-                     pa.array(1 / (1 + np.exp(-score))), pa.array(~failed & (score >= needed))],
-                    ["doc_id", *STATISTICS, "base_failed", "good", "kept"])
+                counts, *verdicts = _verdicts(trees, needed, rows)
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *map(pa.array, counts.T), *map(pa.array, verdicts)],
+                                                 ["doc_id", *STATISTICS, "base_failed", "good", "kept"])
 
     schema = "doc_id long, " + ", ".join(f"{c} long" for c in STATISTICS) + ", base_failed boolean, good double, kept boolean"
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, schema)
+
+
+def keep_good(documents: DataFrame, trees: Trees, min_good: float = 0.2) -> DataFrame:
+    """The rows of ``documents`` that ``judge`` keeps, with all their columns."""
+    needed = float(np.log(min_good / (1 - min_good)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in row_blocks(batch, "text"):
+                yield rows.filter(pa.array(_verdicts(trees, needed, rows)[-1]))
+
+    return documents.mapInArrow(run, documents.schema)
