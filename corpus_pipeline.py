@@ -1,21 +1,61 @@
-"""Turns raw documents into packed training sequences, one table per stage."""
+"""Turns raw documents into packed training sequences, one table per stage.
+
+Poor documents go, one document of each group of near copies stays, secrets are masked, small sources are repeated to
+reach the target mix, and the tokens of what is left are packed into sequences.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kinesync.llm.jobs import documents
+from kinesync.llm.jobs import documents, vocabulary_file
+from kinesync.llm.mixing import mix_sources
 from kinesync.llm.near_copies import near_copy_components
+from kinesync.llm.packing import pack, token_pieces
+from kinesync.llm.quality_rules import fit_quality, keep_good
+from kinesync.llm.secret_scan import fit_secrets, mask_secrets
 from kinesync.session import fresh_dir
 
 
+def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The documents that pass the quality rules, fitted to the folder's labels."""
+    labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
+    return keep_good(docs, fit_quality(docs, labels))
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies: runs of five words, at least four fifths alike."""
     kept = near_copy_components(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+
+
+def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """All documents, with secrets in their text masked and ``n_chars`` counted anew."""
+    masked = mask_secrets(docs, fit_secrets(docs))
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else masked
+
+
+def reach_target_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Every document at least once, and those of small sources up to twice."""
+    times = mix_sources(docs, max_repeats=2.0).groupBy("doc_id").agg(F.count("*").cast("int").alias("times"))
+    times = times.withColumnRenamed("doc_id", "read")
+    return (docs.join(times, F.col("doc_id").eqNullSafe(F.col("read")))
+            .withColumn("turn", F.explode(F.sequence(F.lit(1), F.col("times")))).select(docs.columns))
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The token ids of every piece of a document and its place in a sequence of 1024."""
+    return pack(token_pieces(docs, vocabulary_file()))
 
 
-STAGES = [("near copies", drop_near_copies)]
+STAGES = [
+    ("quality rules", keep_good_documents),
+    ("near copies", drop_near_copies),
+    ("secrets", hide_secrets),
+    ("source mix", reach_target_mix),
+    ("packing", pack_sequences),
+]
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
