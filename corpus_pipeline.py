@@ -62,7 +62,7 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stage in order over ``documents``, each written as Parquet and read again by the next."""
     docs = documents(spark, tables_dir)
     for name, stage in STAGES:
-        path = fresh_dir(spark, name.replace(" ", "_"))
+        path = fresh_dir(spark, name.replace(" ", "_")) + "/documents"
         stage(spark, docs, tables_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
