@@ -96,7 +96,7 @@ def bmp_decode(content: bytes):
         return None
     h = abs(height)
     stride = (width * 3 + 3) // 4 * 4
-    if offset < BMP_HEADER_BYTES or offset + stride * h > len(content) or h > 1 << 16 or width > 1 << 16:
+    if offset < BMP_HEADER_BYTES or offset + stride * h > len(content):
         return None
     rows = np.frombuffer(content, dtype=np.uint8, count=stride * h, offset=offset).reshape(h, stride)
     px = rows[:, : width * 3]
@@ -199,6 +199,6 @@ def bmp_header_valid(content: Column) -> Column:
     stride = F.floor((width * 3 + 3) / 4) * 4
     ok = ((length >= BMP_HEADER_BYTES) & (F.substring(content, 1, 2) == F.lit(b"BM"))
           & (info_size >= 40) & (bits == 24) & (compression == 0) & (width > 0) & (height != 0) & (planes == 1)
-          & (offset >= BMP_HEADER_BYTES) & (h <= 1 << 16) & (width <= 1 << 16)
+          & (offset >= BMP_HEADER_BYTES)
           & (offset + stride * h <= length))
     return F.coalesce(F.when(length >= BMP_HEADER_BYTES, ok), F.lit(False))

@@ -237,7 +237,10 @@ def dataset_append(spark: SparkSession, root: str) -> DataFrame:
     existing = dataset.dataset_rows(t.stored_samples).withColumn("batch_id", F.lit("stored"))
     path = path + "/dataset"
     existing.write.partitionBy("recording_id").parquet(path)
-    new_rows = record.kept_samples(t.topic_messages).select("recording_id", "sample_idx", "stamp_us")
+    frame = F.struct(F.lit(record.SMALL_SIZE[1]).alias("height"), F.lit(record.SMALL_SIZE[0]).alias("width"),
+                     F.lit("bgr8").alias("encoding"), F.col("camera_left_small").alias("data"))
+    new_rows = record.record_dataset(t.topic_messages).withColumn(
+        "camera_left_small", F.when(F.col("camera_left_small").isNotNull(), frame))
     record.append_samples(spark, new_rows, path, "aligned-log")
     back = spark.read.parquet(path)
     source = F.when(F.col("batch_id") == "stored", "stored").otherwise("new")

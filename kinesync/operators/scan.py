@@ -47,6 +47,7 @@ from pyspark.sql import types as T
 from kinesync.session import checkpoint_root
 
 NO_COL = "_no"
+PART_COL = "_part"
 
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("pid", T.IntegerType()),
@@ -144,6 +145,8 @@ class OrderedScan:
         if not already_distinct:
             df = df.dropDuplicates(keys)
         ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+        # Rows carry the number of their partition: a later union or coalesce renumbers Spark's tasks.
+        ranged = ranged.withColumn(PART_COL, F.spark_partition_id())
         # Materialise once: every pass must see the same partition boundaries,
         # and the checkpoint cuts the lineage so a lost executor re-reads it.
         self.data = ranged.checkpoint(eager=True)
@@ -173,13 +176,7 @@ class OrderedScan:
         in_cols = self.columns
 
         def run(batches: Iterator[pa.RecordBatch]):
-            from pyspark import TaskContext
-
-            pid = TaskContext.get().partitionId()
-            entry = entries.get(pid)
-            if entry is not None:
-                entry = (pickle.loads(entry[0]), pickle.loads(entry[1]))
-            offset = offsets.get(pid, 0)
+            pid, entry, offset = None, None, 0
             prev_row = None
             cur_key = None
             state = None
@@ -193,6 +190,11 @@ class OrderedScan:
             for batch in batches:
                 if batch.num_rows == 0:
                     continue
+                if pid is None:
+                    pid = batch.column(PART_COL)[0].as_py()
+                    offset = offsets.get(pid, 0)
+                    if pid in entries:
+                        entry = tuple(map(pickle.loads, entries[pid]))
                 arrays = {c: batch.column(c).to_numpy(zero_copy_only=False) for c in in_cols}
                 keep, prev_row = _segments([arrays[c] for c in group_cols],
                                            [arrays[c] for c in order_cols], prev_row)
@@ -254,7 +256,7 @@ class OrderedScan:
 
     def _state_pass(self, kernel: Kernel, entries: dict, pids: list[int] | None):
         """Summary rows (exit state, first and last key, counts) of partitions ``pids``, or of all."""
-        df = self.data if pids is None else self.data.where(F.spark_partition_id().isin(pids))
+        df = self.data if pids is None else self.data.where(F.col(PART_COL).isin(pids))
         runner = self._runner(kernel, entries, {}, "state", False, None)
         rows = df.mapInArrow(runner, SUMMARY_SCHEMA).collect()
         return {r.pid: r for r in rows}

@@ -95,14 +95,6 @@ def write_manifest(path: str, channels: dict[str, tuple[str, list[int]]] = STORE
         out.write(json.dumps(manifest(channels), indent=2).encode("utf-8"))
 
 
-def read_manifest(path: str) -> dict:
-    from kinesync.sources.files import _filesystem, join_path
-
-    fs, base = _filesystem(path)
-    with fs.open_input_stream(join_path(base, "_manifest.json")) as f:
-        return json.loads(f.read().decode("utf-8"))
-
-
 def chunk_pack(stored: DataFrame, size: int = 100) -> DataFrame:
     """Write chunks of ``size`` consecutive positions: row count, first/last index and stamps in order.
 
@@ -139,6 +131,11 @@ FROM stored_samples WHERE sample_idx IN (0, 3, 30)
 """
 
 
+def by_recording(rows: DataFrame, samples_per_file: int = 10_000) -> DataFrame:
+    """``rows`` arranged so that each file of a partitioned write holds a stretch of one recording."""
+    return rows.repartition("recording_id", F.floor(F.col("sample_idx") / samples_per_file))
+
+
 def dataset_rows(stored: DataFrame) -> DataFrame:
     """Stored rows in dataset form: key, stamp_us and the channels."""
     return distinct_samples(stored, "stamp", *CHANNELS).select(
@@ -153,14 +150,10 @@ def sample_upsert(spark: SparkSession, incoming: DataFrame, dataset_path: str) -
     merged partitions are checkpointed before the overwrite, so the job never
     reads files it is replacing. Merging the same rows again changes nothing.
     """
-    from kinesync.sources.files import _filesystem, join_path
+    from kinesync.sources.files import holds_data
 
     rows = incoming.dropDuplicates(KEY)
-    fs, base = _filesystem(dataset_path)
-    from pyarrow import fs as pafs
-
-    exists = fs.get_file_info(join_path(base, "_SUCCESS")).type != pafs.FileType.NotFound
-    if exists:
+    if holds_data(spark, dataset_path):
         current = spark.read.parquet(dataset_path)
         touched = rows.select("recording_id").distinct()
         kept = (current.join(touched, "recording_id", "left_semi")
@@ -168,7 +161,7 @@ def sample_upsert(spark: SparkSession, incoming: DataFrame, dataset_path: str) -
         merged = kept.unionByName(rows.select(*current.columns)).checkpoint(eager=True)
     else:
         merged = rows
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (by_recording(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("recording_id").parquet(dataset_path))
     return spark.read.parquet(dataset_path)
 

@@ -22,10 +22,10 @@ from kinesync.operators.asof import calibration_at
 from kinesync.operators.kernels import TickEpisodeKernel
 from kinesync.operators.scan import OrderedScan
 from kinesync.plans.csv_jobs import JOINT_FILE, JOINT_HEADER, POSE_FILE, POSE_HEADER, indexed_csv_rows
-from kinesync.plans.dataset import write_manifest
+from kinesync.plans.dataset import by_recording, write_manifest
 from kinesync.plans.geometry_jobs import with_origin_pixel
 from kinesync.sources import messages as msgs
-from kinesync.sources.files import _filesystem, join_path, write_binary_files, write_text_files
+from kinesync.sources.files import holds_data, join_path, qualified, write_binary_files, write_text_files
 
 DATASET_TOPICS = (msgs.CAM_LEFT, msgs.ARM1_POSE, msgs.ARM1_JOINTS)
 DATASET_IDS = ("cam_msg_id", "pose_msg_id", "joints_msg_id")
@@ -86,8 +86,8 @@ def record_dataset(messages: DataFrame, num_partitions: int | None = None) -> Da
 
 def write_dataset(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write dataset rows as gzip Parquet partitioned by recording, with the manifest beside them."""
-    (rows.write.mode(mode).option("compression", "gzip").partitionBy("recording_id").parquet(path))
-    write_manifest(path)
+    (by_recording(rows).write.mode(mode).option("compression", "gzip").partitionBy("recording_id").parquet(path))
+    write_manifest(qualified(rows.sparkSession, path))
 
 
 def run_record_dataset(spark: SparkSession, messages: DataFrame, out_dir: str) -> DataFrame:
@@ -104,29 +104,24 @@ class BatchAlreadyAppended(RuntimeError):
 
 
 def append_samples(spark: SparkSession, new_rows: DataFrame, dataset_path: str, batch_id: str) -> None:
-    """Append rows numbered 0-based per recording after each recording's stored maximum.
+    """Append whole samples, numbered 0-based per recording, after each recording's stored maximum.
 
-    A marker per batch id makes a repeated append of the same batch fail
-    without touching the dataset.
+    ``new_rows`` must hold every column of the dataset but ``batch_id``. That column marks the rows of a batch, so
+    data and mark are written as one: a batch that is already there fails and changes nothing.
     """
-    from pyarrow import fs as pafs
-
-    fs, base = _filesystem(dataset_path)
-    marker = join_path(base, f"_batches/{batch_id}")
-    if fs.get_file_info(marker).type != pafs.FileType.NotFound:
-        raise BatchAlreadyAppended(batch_id)
-    has_data = fs.get_file_info(join_path(base, "_SUCCESS")).type != pafs.FileType.NotFound
-    rows = new_rows
-    if has_data:
-        base_idx = (spark.read.parquet(dataset_path).groupBy("recording_id")
-                    .agg((F.max("sample_idx") + 1).alias("_base")))
-        rows = rows.join(base_idx, "recording_id", "left").withColumn(
-            "sample_idx", F.col("sample_idx") + F.coalesce(F.col("_base"), F.lit(0))).drop("_base")
-    rows = rows.withColumn("batch_id", F.lit(batch_id))
-    rows.write.mode("append").option("compression", "gzip").partitionBy("recording_id").parquet(dataset_path)
-    fs.create_dir(join_path(base, "_batches"), recursive=True)
-    with fs.open_output_stream(marker) as out:
-        out.write(b"")
+    rows = new_rows.withColumn("batch_id", F.lit(batch_id))
+    if holds_data(spark, dataset_path):
+        stored = spark.read.parquet(dataset_path)
+        lacking = set(stored.columns) ^ set(rows.columns)
+        if lacking:
+            raise ValueError(f"columns of only one side: {sorted(lacking)}")
+        if stored.where(F.col("batch_id") == batch_id).limit(1).count():
+            raise BatchAlreadyAppended(batch_id)
+        last = stored.groupBy("recording_id").agg((F.max("sample_idx") + 1).alias("_base"))
+        rows = rows.join(last, "recording_id", "left").withColumn(
+            "sample_idx", F.col("sample_idx") + F.coalesce("_base", F.lit(0))).select(*stored.columns)
+    (by_recording(rows).write.mode("append").option("compression", "gzip")
+     .partitionBy("recording_id").parquet(dataset_path))
 
 
 def pose_pixels_live(messages: DataFrame, recordings: DataFrame, calibrations: DataFrame,
@@ -265,8 +260,7 @@ def record_by_config(messages: DataFrame, recordings: DataFrame, channel_specs:
         kept = kept_samples(mine, topics, ids, period_us, joint_width=joint_width)
         for ch in chans:
             id_col = ids[topics.index(ch["topic"])]
-            col_name = {"image_bgr": "image", "image_bgr_resize": "image", "pose_matrix": "pose",
-                        "joint_positions": "joints"}.get(ch["decoder"], "image")
+            col_name = msgs.PAYLOAD_OF_TYPE[ch["msg_type"]]
             src = payload(mine, ch["topic"], col_name, id_col)
             tensor = processors.get(ch["decoder"])(ch)
             part = kept.select("recording_id", "sample_idx", "stamp_us", id_col).join(src, id_col).select(
@@ -291,7 +285,7 @@ def channel_processor(messages: DataFrame, channel_specs: DataFrame, config: str
     chans = [r.asDict() for r in channel_specs.where(F.col("config_name") == config).orderBy("position").collect()]
     parts = []
     for ch in chans:
-        col_name = {"pose_matrix": "pose", "joint_positions": "joints"}.get(ch["decoder"], "image")
+        col_name = msgs.PAYLOAD_OF_TYPE[ch["msg_type"]]
         rows = msgs.distinct(messages.where(F.col("topic") == ch["topic"]), "recording_id", col_name)
         rows = rows.where(F.col(col_name).isNotNull())
         if col_name == "image":

@@ -199,7 +199,7 @@ def dataset_integrity(stored: DataFrame) -> DataFrame:
     key = ["recording_id", "sample_idx"]
     rows = stored.groupBy("recording_id").agg(F.count(F.lit(1)).alias("rows"))
     variants = stored.withColumn("_stamp_us", F.unix_micros("stamp")).drop("stamp").distinct()
-    zero_jp = (F.size("arm1_jp") > 0) & F.forall("arm1_jp", lambda x: x == 0)
+    zero_jp = F.coalesce((F.size("arm1_jp") > 0) & F.forall("arm1_jp", lambda x: x == 0), F.lit(False))
     bad_width = (F.coalesce(F.size("arm1_cp"), F.lit(-1)) != 16) | (F.coalesce(F.size("arm1_jp"), F.lit(-1)) != 6)
     per = variants.groupBy(*key).agg(
         F.count(F.lit(1)).alias("variants"),

@@ -12,13 +12,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NUMBER_RE = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|[nN][aA][nN])$"
 INT_RE = r"^[+-]?[0-9]+$"
-RECORDING_RE = r"/r([0-9]+)/"
+RECORDING_RE = r"^.*/r([0-9]+)/"  # the innermost such folder: a root may hold others
 
 
 def _filesystem(uri: str):
@@ -34,6 +34,20 @@ def _filesystem(uri: str):
     return fs.FileSystem.from_uri(uri)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme, so that tasks write where Spark reads: without one, the default file system."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return fs.makeQualified(target).toString()
+
+
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether a table's folder holds anything but markers and hidden files. Overwriting partitions leaves no marker."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return fs.exists(target) and any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(target))
+
+
 def join_path(root: str, rel: str) -> str:
     return root.rstrip("/") + "/" + rel.lstrip("/")
 
@@ -75,6 +89,7 @@ def write_text_files(rows: DataFrame, root: str, file_col: str, order_col: str,
     batch, so memory stays bounded whatever the file size. Returns one row
     per file with its relative name and line count (lazy: runs on action).
     """
+    root = qualified(rows.sparkSession, root)
     ordered = (rows.select(file_col, order_col, line_col).repartition(file_col)
                .sortWithinPartitions(file_col, order_col))
 
@@ -108,6 +123,7 @@ def write_text_files(rows: DataFrame, root: str, file_col: str, order_col: str,
 
 def write_binary_files(rows: DataFrame, root: str, file_col: str, content_col: str) -> DataFrame:
     """Write each row's ``content_col`` bytes to ``root/file_col``; returns the names written."""
+    root = qualified(rows.sparkSession, root)
     schema = T.StructType([T.StructField("file", T.StringType()), T.StructField("bytes", T.LongType())])
 
     def write(batches: Iterator[pa.RecordBatch]):
@@ -160,11 +176,11 @@ def parse_indexed_lines(lines: DataFrame, file_name: str, n_values: int, values_
     data = data.withColumn("f", F.split("line", ",", -1))
     values = F.slice("f", 2, n_values)
     reason = (F.when(F.size("f") != n_values + 1, F.lit("fields"))
-              .when(~F.col("f")[0].rlike(INT_RE), F.lit("index"))
+              .when(~F.col("f")[0].rlike(INT_RE) | F.col("f")[0].try_cast("long").isNull(), F.lit("index"))
               .when(~F.forall(values, lambda x: x.rlike(NUMBER_RE)), F.lit("number")))
     data = data.withColumn("reason", reason)
     good = data.where(F.col("reason").isNull()).select(
-        "recording_id", F.col("f")[0].cast("long").alias("sample_idx"),
+        "recording_id", F.col("f")[0].try_cast("long").alias("sample_idx"),
         F.transform(values, parse_number).alias(values_col))
     rejects = data.where(F.col("reason").isNotNull()).select("path", "line_no", "reason", "text")
     return good, rejects
@@ -174,7 +190,7 @@ def parse_episode_lines(lines: DataFrame):
     """Good and rejected data lines of per-episode ``ee_csv.csv`` files (7 numbers, no index)."""
     rx = r"/r([0-9]+)/([^/]+)/ee_csv\.csv$"
     rows = (lines.where(F.col("path").rlike(rx))
-            .withColumn("recording_id", F.regexp_extract("path", rx, 1).cast("long"))
+            .withColumn("recording_id", F.regexp_extract("path", rx, 1).try_cast("long"))
             .withColumn("episode", F.regexp_extract("path", rx, 2))
             .withColumn("line", clean_text()))
     data = rows.where((F.col("line_no") > 0) & (F.trim(F.col("line")) != ""))

@@ -4,14 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinesync.sources.files import _filesystem, join_path
-
-
-def _exists(path: str) -> bool:
-    from pyarrow import fs as pafs
-
-    fs, base = _filesystem(path)
-    return fs.get_file_info(join_path(base, "_SUCCESS")).type != pafs.FileType.NotFound
+from kinesync.sources.files import holds_data
 
 
 def write_message_table(spark: SparkSession, messages: DataFrame, path: str) -> DataFrame:
@@ -22,7 +15,7 @@ def write_message_table(spark: SparkSession, messages: DataFrame, path: str) ->
     table is partitioned by recording.
     """
     new = messages.dropDuplicates(["msg_id"])
-    if _exists(path):
+    if holds_data(spark, path):
         stored = spark.read.parquet(path).select("msg_id")
         new = new.join(stored, "msg_id", "left_anti").checkpoint(eager=True)
     new.write.mode("append").partitionBy("recording_id").parquet(path)

@@ -67,9 +67,9 @@ def image_problem(image: Column) -> Column:
     """First failed image check (``encoding``, ``step``, ``length``), null when the frame is usable."""
     ch = channels_of(image["encoding"])
     return (F.when(ch.isNull(), F.lit("encoding"))
-            .when(image["step"].isNull() | (image["step"] != image["width"] * ch), F.lit("step"))
+            .when(image["step"].isNull() | (image["step"] != image["width"].cast("long") * ch), F.lit("step"))
             .when(F.octet_length(image["data"]).isNull()
-                  | (F.octet_length(image["data"]) != image["height"] * image["step"]), F.lit("length")))
+                  | (F.octet_length(image["data"]) != image["height"].cast("long") * image["step"]), F.lit("length")))
 
 
 def message_problem(joint_width: int | None = 6) -> Column:

@@ -4,7 +4,7 @@ A live log is a folder that receives Parquet files in arrival order. A job
 reads it together with its own control folder; writing an end-of-input
 marker there moves the watermark past every stamp, so buffered state is
 flushed on the next run. The marker is a message row with the reserved
-topic ``END_TOPIC``, arriving at ``END_OF_INPUT_MS``, and is removed right
+topic ``END_TOPIC``, arriving after ``END_OF_INPUT_MS``, and is removed right
 after the watermark.
 """
 
@@ -20,7 +20,9 @@ from kinesync.streaming.ordered import END_OF_INPUT_MS, HORIZON_US
 from kinesync.tables import SCHEMAS
 
 END_TOPIC = "__end_of_input__"
-ARRIVAL_DELAY = "0 seconds"
+#: How far behind the newest arrival a message may still come in, as when several robots write files side by side.
+#: Later ones are dropped. A longer delay keeps more state and puts results off by as much.
+ARRIVAL_DELAY_MS = 600_000
 
 
 class Feed:
@@ -45,7 +47,7 @@ class Feed:
         """``df`` plus the control rows, with the arrival watermark; the markers move it, then leave."""
         ctl = self.control.select(*[F.col("received_at") if f.name == "received_at"
                                     else F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields])
-        both = df.unionByName(ctl).withWatermark("received_at", ARRIVAL_DELAY)
+        both = df.unionByName(ctl).withWatermark("received_at", f"{ARRIVAL_DELAY_MS} milliseconds")
         return both.where(F.unix_millis("received_at") < F.lit(END_OF_INPUT_MS))
 
 
@@ -67,7 +69,7 @@ def accepted(messages: DataFrame, horizon_us: int = HORIZON_US) -> DataFrame:
 
 def write_end_marker(spark: SparkSession, control_dir: str, name: str) -> None:
     """Append one end-of-input marker file named ``name`` to the job's control folder."""
-    end = dt.datetime.fromtimestamp(END_OF_INPUT_MS / 1000, tz=dt.timezone.utc).replace(tzinfo=None)
+    end = dt.datetime.fromtimestamp((END_OF_INPUT_MS + ARRIVAL_DELAY_MS) / 1000, tz=dt.timezone.utc).replace(tzinfo=None)
     row = [(-1, -1, END_TOPIC, "", -1, None, None, end, None, None, None, None)]
     df = spark.createDataFrame(row, SCHEMAS["topic_messages"])
     df.coalesce(1).write.mode("overwrite").parquet(f"{control_dir.rstrip('/')}/{name}")
