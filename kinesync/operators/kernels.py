@@ -32,6 +32,8 @@ class ApproxSyncKernel(Kernel):
     one msg_id column per topic, named by ``id_names``.
     """
 
+    tail_rows = 32
+
     def __init__(self, n_topics: int, slop_us: int, depth: int, id_names: Sequence[str],
                  period_us: int | None = None):
         self.n = n_topics

@@ -18,9 +18,12 @@ one of three ways:
 * kernels whose entry state matters only through a few rows at the start of
   a partition (``candidates`` and ``classify``) run every possible entry
   class in that first pass, and the driver picks the right one in order;
-* other kernels iterate: partitions whose entry changed run again until no
-  entry changes. Their states forget the past quickly, so this settles
-  after a pass or two.
+* kernels with ``tail_rows`` soon reach a state that a fresh start a few rows
+  back would also reach, even if it never equals that of one certain fresh
+  start. The first pass reports the states reached from each of a partition's
+  last rows, a second one runs the next partition from each distinct one, and
+  the driver picks the one that is right. A partition whose entry isn't among
+  them runs once more.
 
 In every case the answer is the same as one sequential pass.
 
@@ -58,6 +61,7 @@ SUMMARY_SCHEMA = T.StructType([
     T.StructField("n_last", T.LongType()),
     T.StructField("single", T.BooleanType()),
     T.StructField("cands", T.BinaryType()),
+    T.StructField("tails", T.BinaryType()),
 ])
 
 
@@ -75,6 +79,7 @@ class Kernel:
     """
 
     output_fields: list[T.StructField] = []
+    tail_rows = 0
 
     def start(self) -> Any:
         raise NotImplementedError
@@ -171,7 +176,7 @@ class OrderedScan:
 
     # -- the per-partition runner ----------------------------------------------
     def _runner(self, kernel: Kernel, entries: dict, offsets: dict, mode: str, number: bool,
-                out_schema: pa.Schema | None):
+                out_schema: pa.Schema | None, trials: dict | None = None):
         group_cols, order_cols = self.group_cols, self.order_cols
         in_cols = self.columns
 
@@ -186,7 +191,8 @@ class OrderedScan:
             is_first_group = True
             use_cands = mode == "state" and hasattr(kernel, "candidates")
             cands = None  # (firsts, states, output counts) for the first group, or None
-            cands_open = use_cands
+            cands_open = use_cands and not trials
+            tail: dict[str, np.ndarray] = {}
             for batch in batches:
                 if batch.num_rows == 0:
                     continue
@@ -195,6 +201,8 @@ class OrderedScan:
                     offset = offsets.get(pid, 0)
                     if pid in entries:
                         entry = tuple(map(pickle.loads, entries[pid]))
+                    if trials:
+                        cands = (None, list(trials[pid]), [0] * len(trials[pid]))
                 arrays = {c: batch.column(c).to_numpy(zero_copy_only=False) for c in in_cols}
                 keep, prev_row = _segments([arrays[c] for c in group_cols],
                                            [arrays[c] for c in order_cols], prev_row)
@@ -210,6 +218,7 @@ class OrderedScan:
                         if cur_key is None:
                             first_key = key
                         cur_key = key
+                        tail = {}
                         n_cur = 0
                         if is_first_group and entry is not None and entry[0] == key:
                             state = entry[1]
@@ -226,6 +235,9 @@ class OrderedScan:
                             cs, c_out = kernel.feed(cs, run_cols)
                             cands[1][i] = cs
                             cands[2][i] += len(next(iter(c_out.values()))) if c_out else 0
+                    if mode == "state" and kernel.tail_rows:
+                        tail = {c: np.concatenate([tail[c], a[-kernel.tail_rows:]])[-kernel.tail_rows:] if tail
+                                else a[-kernel.tail_rows:] for c, a in run_cols.items()}
                     state, out = kernel.feed(state, run_cols)
                     m = len(next(iter(out.values()))) if out else 0
                     if mode == "output" and m:
@@ -241,6 +253,11 @@ class OrderedScan:
             if mode == "state" and cur_key is not None:
                 if is_first_group:
                     n_first = n_cur
+                tails = [state]
+                for k in range(len(next(iter(tail.values()))) if tail else 0):
+                    reached = kernel.feed(kernel.start(), {c: a[k:] for c, a in tail.items()})[0]
+                    if reached not in tails:
+                        tails.append(reached)
                 yield pa.RecordBatch.from_pydict({
                     "pid": [pid],
                     "first_key": [pickle.dumps(first_key)],
@@ -250,14 +267,15 @@ class OrderedScan:
                     "n_last": [n_cur],
                     "single": [is_first_group],
                     "cands": [pickle.dumps(cands) if cands is not None else None],
+                    "tails": [pickle.dumps(tails)],
                 }, schema=SUMMARY_SCHEMA_ARROW)
 
         return run
 
-    def _state_pass(self, kernel: Kernel, entries: dict, pids: list[int] | None):
+    def _state_pass(self, kernel: Kernel, entries: dict, pids: list[int] | None, trials: dict | None = None):
         """Summary rows (exit state, first and last key, counts) of partitions ``pids``, or of all."""
         df = self.data if pids is None else self.data.where(F.col(PART_COL).isin(pids))
-        runner = self._runner(kernel, entries, {}, "state", False, None)
+        runner = self._runner(kernel, entries, {}, "state", False, None, trials)
         rows = df.mapInArrow(runner, SUMMARY_SCHEMA).collect()
         return {r.pid: r for r in rows}
 
@@ -266,14 +284,12 @@ class OrderedScan:
 
         The first pass runs every partition from a fresh state; it gives the
         partition edges and, for associative kernels, everything needed. Other
-        kernels then re-run only partitions whose entry state changed, until
-        no entry changes.
+        kernels need a second pass over the partitions inside one long group.
         """
         summaries: dict[int, Any] = self._state_pass(kernel, {}, None)
         cont = self._continuations(summaries)
         if not cont:
             return {}, {}
-        need = sorted(set(cont.values()))
         entries: dict[int, tuple] = {}
         combine = getattr(kernel, "combine", None)
         single_cont = [p for p in cont if summaries[p].single]
@@ -294,13 +310,7 @@ class OrderedScan:
                     k = kernel.classify(exits[prev], firsts)
                     exits[pid] = kernel.candidate_exit(exits[prev], k, firsts, states[k])
                     n_last[pid] = counts[k]
-            offsets = {}
-            for pid, prev in sorted(cont.items()):
-                carried_n = n_last[prev]
-                if summaries[prev].single and prev in offsets:
-                    carried_n += offsets[prev]
-                offsets[pid] = carried_n
-            return entries, offsets
+            return entries, self._offsets(cont, summaries, n_last)
         if combine is not None:
             # Associative state: fold the fresh exit states along each chain.
             carried: dict[int, Any] = {}
@@ -312,22 +322,31 @@ class OrderedScan:
                 carried[pid] = exit_state
                 entries[pid] = (bytes(s.last_key), pickle.dumps(exit_state))
         else:
-            while True:
-                new_entries = {pid: (bytes(summaries[prev].last_key), bytes(summaries[prev].exit_state))
-                               for pid, prev in cont.items()}
-                to_run = [p for p in need if p in cont and new_entries.get(p) != entries.get(p)]
-                entries = new_entries
-                if not to_run:
-                    break
-                summaries.update(self._state_pass(kernel, entries, to_run))
-        offsets = {}
+            trials = {p: pickle.loads(summaries[cont[p]].tails) for p in single_cont}
+            tried = self._state_pass(kernel, {}, single_cont, trials) if single_cont else {}
+            exits = {p: pickle.loads(s.exit_state) for p, s in summaries.items()}
+            n_last = {p: s.n_last for p, s in summaries.items()}
+            for pid, prev in sorted(cont.items()):
+                entries[pid] = (bytes(summaries[prev].last_key), pickle.dumps(exits[prev]))
+                if pid not in trials:
+                    continue
+                if exits[prev] in trials[pid]:
+                    _, states, counts = pickle.loads(tried[pid].cands)
+                    k = trials[pid].index(exits[prev])
+                    exits[pid], n_last[pid] = states[k], counts[k]
+                else:
+                    again = self._state_pass(kernel, entries, [pid])[pid]
+                    exits[pid], n_last[pid] = pickle.loads(again.exit_state), again.n_last
+            return entries, self._offsets(cont, summaries, n_last)
+        return entries, self._offsets(cont, summaries, {p: s.n_last for p, s in summaries.items()})
+
+    @staticmethod
+    def _offsets(cont: dict, summaries: dict, n_last: dict) -> dict:
+        """Outputs of a partition's first group in earlier partitions."""
+        offsets: dict[int, int] = {}
         for pid, prev in sorted(cont.items()):
-            s = summaries[prev]
-            carried_n = s.n_last
-            if s.single and prev in offsets:
-                carried_n += offsets[prev]
-            offsets[pid] = carried_n
-        return entries, offsets
+            offsets[pid] = n_last[prev] + (offsets.get(prev, 0) if summaries[prev].single else 0)
+        return offsets
 
     def run(self, kernel: Kernel, number: bool = False) -> DataFrame:
         """Apply ``kernel`` to every group; returns group columns, kernel outputs and ``_no``."""

@@ -73,3 +73,19 @@ def test_bad_lines_and_headers_are_set_aside(spark):
     image = "struct<height:int,width:int,encoding:string,step:int,data:binary>"
     bad = spark.createDataFrame([((2_000_000_000, 700_000_000, "bgr8", 2_100_000_000, b"x"),)], f"image {image}")
     assert bad.select(msgs.image_problem(F.col("image")).alias("p")).first().p == "length"
+
+
+def test_alignment_edges_settle_in_a_few_passes(spark, monkeypatch):
+    """Topics of equal rate never forget where they started, so edges can't settle by waiting for that."""
+    from kinesync.operators.align import align_keys
+    from kinesync.operators.scan import OrderedScan
+
+    rows = [(1, i * 33_333 + k * 9_000, i * 3 + k, k) for i in range(1500) for k in range(3)]
+    keys = spark.createDataFrame(rows, "recording_id long, stamp_us long, msg_id long, tcode int")
+    passes = []
+    real = OrderedScan._state_pass
+    monkeypatch.setattr(OrderedScan, "_state_pass", lambda self, *a, **k: passes.append(1) or real(self, *a, **k))
+    names = ["a", "b", "c"]
+    got = sorted(tuple(r) for r in align_keys(keys, 3, names, num_partitions=32).collect())
+    assert len(passes) <= 3
+    assert got == sorted(tuple(r) for r in align_keys(keys, 3, names, num_partitions=1).collect())
