@@ -164,13 +164,13 @@ def _pair_windows(length: int):
 
 
 def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
-    """``documents`` with ``spans``: the byte ranges of ``text`` that repeat anywhere, as separate maximal runs.
+    """``doc_id``, ``text`` and ``spans``: the byte ranges of ``text`` that repeat anywhere, as separate maximal runs.
 
     Texts are taken as UTF-8 bytes and windows don't cross from one to the next. Null and short texts have no spans.
     Equal texts of at least ``length`` bytes repeat in full, also where a row is repeated.
     """
-    keyed = lambda: documents.withColumns({"row_a": F.xxhash64("text"), "row_b": F.hash("text").cast("long")})
-    texts = keyed().where(F.octet_length("text") >= length).select(*ROW, "text")
+    keyed = documents.select("doc_id", "text", F.xxhash64("text").alias("row_a"), F.hash("text").cast("long").alias("row_b"))
+    texts = keyed.where(F.octet_length("text") >= length).select(*ROW, "text")
     runs = saved(texts.mapInArrow(_run_rows(length), "row_a long, row_b long, run long, anchor long, text_a long, text_b long"))
     common = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     live = saved(runs.join(common, "anchor"))
@@ -203,7 +203,7 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
                  F.array(F.struct(F.try_element_at(done, F.lit(-1))["start"].alias("start"), F.greatest(F.try_element_at(done, F.lit(-1))["stop"], x["stop"]).alias("stop")))))
         .otherwise(F.concat(done, F.array(x))))
     spans = ranges.select(*ROW, merged.alias("spans"))
-    return keyed().join(spans, ROW, "left").select(*documents.columns, F.coalesce("spans", F.expr(f"cast(array() as {SPANS})")).alias("spans"))
+    return keyed.join(spans, ROW, "left").select("doc_id", "text", F.coalesce("spans", F.expr(f"cast(array() as {SPANS})")).alias("spans"))
 
 
 def without_spans(documents: DataFrame) -> DataFrame:
