@@ -16,6 +16,7 @@ from kinesync.operators import align, asof
 from kinesync.plans import csv_jobs, dataset, frames, geometry_jobs, record, recordings, stats
 from kinesync.session import fresh_dir, prepare
 from kinesync.sources import messages as msgs
+from kinesync.sources.files import join_path
 from kinesync.tables import Tables
 
 
@@ -24,6 +25,12 @@ def _t(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
 
+def _with_rejects(good: DataFrame, rejects: DataFrame, out_dir: str) -> DataFrame:
+    """``good``, once the rows set aside are written as a table to ``out_dir``/rejects."""
+    rejects.write.parquet(join_path(out_dir, "rejects"))
+    return good
+
+
 # -- alignment ------------------------------------------------------------------
 
 def sync_approx(spark: SparkSession, root: str) -> DataFrame:
@@ -110,32 +117,36 @@ def progress_counts(spark: SparkSession, root: str) -> DataFrame:
 # -- CSV and frame files ----------------------------------------------------------
 
 def pose_csv_scan(spark: SparkSession, root: str) -> DataFrame:
-    return csv_jobs.pose_csv_scan(_t(spark, root).export_lines)[0]
+    return _with_rejects(*csv_jobs.pose_csv_scan(_t(spark, root).export_lines), fresh_dir(spark, "pose_csv_scan"))
 
 
 def joint_csv_scan(spark: SparkSession, root: str) -> DataFrame:
-    return csv_jobs.joint_csv_scan(_t(spark, root).export_lines)[0]
+    return _with_rejects(*csv_jobs.joint_csv_scan(_t(spark, root).export_lines), fresh_dir(spark, "joint_csv_scan"))
 
 
 def episode_csv_scan(spark: SparkSession, root: str) -> DataFrame:
-    return csv_jobs.episode_csv_scan(_t(spark, root).export_lines)[0]
+    return _with_rejects(*csv_jobs.episode_csv_scan(_t(spark, root).export_lines), fresh_dir(spark, "episode_csv_scan"))
 
 
 def joint_csv_export(spark: SparkSession, root: str) -> DataFrame:
-    return csv_jobs.joint_csv_export(spark, _t(spark, root).stored_samples, fresh_dir(spark, "joint_csv"))[0]
+    stored, out = _t(spark, root).stored_samples, fresh_dir(spark, "joint_csv")
+    return _with_rejects(*csv_jobs.joint_csv_export(spark, stored, out), out)
 
 
 def pose_csv_export(spark: SparkSession, root: str) -> DataFrame:
-    return csv_jobs.pose_csv_export(spark, _t(spark, root).stored_samples, fresh_dir(spark, "pose_csv"))[0]
+    stored, out = _t(spark, root).stored_samples, fresh_dir(spark, "pose_csv")
+    return _with_rejects(*csv_jobs.pose_csv_export(spark, stored, out), out)
 
 
 def frame_scan(spark: SparkSession, root: str) -> DataFrame:
-    return frames.frame_scan(_t(spark, root).export_frames)
+    files = _t(spark, root).export_frames
+    invalid = frames.frame_index(files).where("not valid").drop("valid")
+    return _with_rejects(frames.frame_scan(files), invalid, fresh_dir(spark, "frame_scan"))
 
 
 def frame_export(spark: SparkSession, root: str) -> DataFrame:
-    manifest, _ = frames.frame_export(_t(spark, root).stored_samples, fresh_dir(spark, "frames"))
-    return manifest
+    stored, out = _t(spark, root).stored_samples, fresh_dir(spark, "frames")
+    return _with_rejects(*frames.frame_export(stored, out), out)
 
 
 def frame_pose_join(spark: SparkSession, root: str) -> DataFrame:
@@ -149,7 +160,8 @@ def raw_export_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def frame_to_bgr(spark: SparkSession, root: str) -> DataFrame:
-    return frames.frame_to_bgr(_t(spark, root).topic_messages)
+    log = _t(spark, root).topic_messages
+    return _with_rejects(frames.frame_to_bgr(log), frames.frame_rejects(log), fresh_dir(spark, "frame_to_bgr"))
 
 
 def frame_resize(spark: SparkSession, root: str) -> DataFrame:
@@ -206,9 +218,9 @@ def channel_select(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dataset_describe(spark: SparkSession, root: str) -> DataFrame:
-    out = fresh_dir(spark, "describe")
-    dataset.write_manifest(out)
-    return dataset.dataset_describe(_t(spark, root).stored_samples)
+    stored = _t(spark, root).stored_samples
+    record.write_dataset(dataset.dataset_rows(stored), join_path(fresh_dir(spark, "describe"), "dataset"))
+    return dataset.dataset_describe(stored)
 
 
 def chunk_pack(spark: SparkSession, root: str) -> DataFrame:

@@ -89,3 +89,14 @@ def test_alignment_edges_settle_in_a_few_passes(spark, monkeypatch):
     got = sorted(tuple(r) for r in align_keys(keys, 3, names, num_partitions=32).collect())
     assert len(passes) <= 3
     assert got == sorted(tuple(r) for r in align_keys(keys, 3, names, num_partitions=1).collect())
+
+
+@pytest.mark.parametrize("job, table", [("pose_csv_scan", "export_lines"), ("joint_csv_scan", "export_lines"), 
+                                        ("frame_scan", "export_frames"), ("frame_to_bgr", "topic_messages"), ("joint_csv_export", "stored_samples")])
+def test_jobs_write_what_they_set_aside(spark, data_root, monkeypatch, tmp_path, job, table):
+    from kinesync import jobs
+
+    monkeypatch.setattr(jobs, "fresh_dir", lambda spark, name: str(tmp_path))
+    good = getattr(jobs, job)(spark, f"{data_root}/sf0.1")
+    rejects = spark.read.parquet(str(tmp_path / "rejects"))
+    assert good.count() > 0 and rejects.count() > 0
