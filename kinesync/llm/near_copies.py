@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ from kinesync.llm.saved import saved
 from kinesync.llm.textblocks import hashed_runs, hashed_words, mix, row_blocks, text_bytes
 
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
+OFTEN = 16  # members that share a difference before it counts as a common one
 
 
 @dataclass(frozen=True)
@@ -128,57 +130,75 @@ def _compare(like: Likeness):
     return run
 
 
-def _differences(like: Likeness):
-    """The shingles by which a member differs from its bucket's centre, as far as they are needed to find links.
+def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles that only one of a member and its bucket's centre has."""
+    for batch in batches:
+        found = []
+        for x, c in _pair_sets(batch):
+            found.append(np.concatenate((x[~_common(x, c)], mix(c[~_common(c, x)], 5))).view(np.int64))
+        sizes = [pa.compute.binary_length(batch.column(s)).cast(pa.int64()) for s in ("set_a", "set_b")]
+        yield pa.RecordBatch.from_arrays(
+            [*[batch.column(c) for c in ("a", "b", "loose", "group", "members")], *[pa.compute.divide(s, 8) for s in sizes],
+             pa.array(found, pa.list_(pa.int64()))],
+            ["node", "centre", "loose", "group", "members", "shingles", "centre_shingles", "differences"])
+
+
+def _telling_differences(like: Likeness):
+    """Each member's differences from its bucket's centre, as far as they are needed to find links.
 
     Let D(x) be the shingles that only one of x and the centre c has. With t the least similarity and
     k = (1 - t) / (1 + t), x and y are linked exactly if they differ in at most k(|x| + |y|) shingles. They differ in
     |D(x)| + |D(y)| - 2|D(x) & D(y)|. If x isn't linked to c then |D(x)| > k(|x| + |c|), and since D(y) has at least
     ||y| - |c|| shingles, x and y can only be linked if D(x) and D(y) share some. In one fixed order of all shingles,
-    the first few of each already share one: all but the number that must be shared, plus one. Shingles that c lacks
-    come first, since few documents have them. ``still`` counts the shingles of D(x) from this one on: a pair that first
-    meets here shares no more than that.
+    the first few of each already share one: all but the number that must be shared, plus one. Differences that many
+    members have come last, so that the first few tell members apart. ``still`` counts the shingles of D(x) from this
+    one on: a pair that first meets here shares no more than that.
     """
     k = (100 - like.similar_of_100) / (100 + like.similar_of_100)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, elements, apart, places, sizes = [], [], [], [], []
-            loose = batch.column("loose").to_pylist()
-            for i, (x, c) in enumerate(_pair_sets(batch)):
-                own, gone = x[~_common(x, c)], c[~_common(c, x)]
-                d = np.concatenate((own, mix(gone, 5)))
+            rows, elements, apart, places, sizes = [], [], [], [], []
+            loose, x_sizes, c_sizes = (batch.column(c).to_pylist() for c in ("loose", "shingles", "centre_shingles"))
+            for i, (d, often) in enumerate(zip(batch.column("differences"), batch.column("often"))):
+                d = d.values.to_numpy()
+                members = np.zeros(len(d), np.int64)
+                if often.is_valid:
+                    known, count = (often.values.field(f).to_numpy() for f in ("element", "n"))
+                    order = np.argsort(known)
+                    at = order[np.minimum(np.searchsorted(known, d, sorter=order), len(known) - 1)]
+                    members = np.where(known[at] == d, count[at], 0)
+                d = d[np.lexsort((d, members))]
                 for is_loose in (False, True) if loose[i] else (False,):
-                    shared = (len(d) - k * (len(x) + len(c)) if is_loose else len(d) + k * (len(c) - len(x))) / 2
+                    shared = (len(d) - k * (x_sizes[i] + c_sizes[i]) if is_loose else len(d) + k * (c_sizes[i] - x_sizes[i])) / 2
                     few = d[:len(d) - max(1, int(np.ceil(shared - 1e-6))) + 1]
                     elements.append(few)
-                    nodes.append(np.full(len(few), i))
+                    rows.append(np.full(len(few), i))
                     apart.append(np.full(len(few), is_loose))
                     places.append(len(d) - np.arange(len(few)))
-                    sizes.append(np.full((len(few), 2), (len(d), len(x))))
-            if not nodes:
+                    sizes.append(np.full(len(few), len(d)))
+            if not rows:
                 continue
-            at, sizes = pa.array(np.concatenate(nodes)), np.concatenate(sizes)
+            at = pa.array(np.concatenate(rows))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("a").take(at), batch.column("b").take(at),
-                 pa.array(np.concatenate(elements).view(np.int64)), pa.array(np.concatenate(apart)),
-                 pa.array(np.concatenate(places)), pa.array(sizes[:, 0]), pa.array(sizes[:, 1])],
-                ["node", "centre", "element", "loose", "still", "apart", "shingles"])
+                [*[batch.column(c).take(at) for c in ("node", "centre", "group", "shingles")], pa.array(np.concatenate(elements)),
+                 pa.array(np.concatenate(apart)), pa.array(np.concatenate(places)), pa.array(np.concatenate(sizes))],
+                ["node", "centre", "group", "shingles", "element", "loose", "still", "apart"])
 
     return run
 
 
-def _with_sets(texts: DataFrame, pairs: DataFrame, like: Likeness, *extra: str) -> DataFrame:
-    """``pairs(a, b)`` with the shingle sets of both. Texts are turned into sets before they travel to their partner."""
-    a = (texts.join(pairs.groupBy(F.col("a").alias("node")).agg(F.collect_list(F.struct("b", *extra)).alias("with")), "node")
+def _with_sets(texts: DataFrame, pairs: DataFrame, like: Likeness) -> DataFrame:
+    """``pairs(a, b, ...)`` with the shingle sets of both. Texts are turned into sets before they travel to their partner."""
+    partner = F.struct(*[c for c in pairs.columns if c != "a"])
+    a = (texts.join(pairs.groupBy(F.col("a").alias("node")).agg(F.collect_list(partner).alias("with")), "node")
          .select("node", "text", "with"))
-    kinds = "node long, with array<struct<b:long" + "".join(f",{c}:boolean" for c in extra) + ">>, shingles binary"
-    a = (a.mapInArrow(_set_rows(like), kinds)
+    a = (a.mapInArrow(_set_rows(like), f"node long, with {a.schema['with'].dataType.simpleString()}, shingles binary")
          .select(F.col("node").alias("a"), F.explode("with").alias("w"), F.col("shingles").alias("set_a"))
          .select("a", "w.*", "set_a"))
     b = (texts.join(pairs.select(F.col("b").alias("node")).distinct(), "node")
-         .select("node", "text", F.array(F.struct(F.lit(0).cast("long").alias("b"), *[F.lit(False).alias(c) for c in extra])).alias("with"))
-         .mapInArrow(_set_rows(like), kinds).select(F.col("node").alias("b"), F.col("shingles").alias("set_b")))
+         .select("node", "text", F.lit(True).alias("with"))
+         .mapInArrow(_set_rows(like), "node long, with boolean, shingles binary").select(F.col("node").alias("b"), F.col("shingles").alias("set_b")))
     return a.join(b, "b")
 
 
@@ -225,12 +245,16 @@ def _links_beside_centres(texts: DataFrame, compared: DataFrame, groups: DataFra
              .select("a", "b", F.coalesce("group_a", "a").alias("group_a"), F.coalesce("group_b", "b").alias("group_b"))
              .withColumn("loose", F.col("group_a") != F.col("group_b")))
     open_centres = (known.groupBy("b").agg(F.count("*").alias("members"), F.max("loose").alias("any_loose"))
-                    .where("members > 1 and any_loose").select("b"))
-    members = saved(known.join(open_centres, "b"))
-    parts = (_with_sets(texts, members.select("a", "b", "loose"), like, "loose")
-             .mapInArrow(_differences(like), "node long, centre long, element long, loose boolean, still long, apart long, shingles long"))
-    parts = saved(parts.join(members.select(F.col("a").alias("node"), F.col("b").alias("centre"), F.col("group_a").alias("group")),
-                             ["node", "centre"]))
+                    .where("members > 1 and any_loose").select("b", "members"))
+    members = known.join(open_centres, "b").select("a", "b", "loose", F.col("group_a").alias("group"), "members")
+    apart = saved(_with_sets(texts, saved(members), like).mapInArrow(
+        _differences, "node long, centre long, loose boolean, group long, members long, shingles long, centre_shingles long, differences array<long>"))
+    often = (apart.select("centre", "members", F.explode("differences").alias("element"))
+             .groupBy("centre", "element").agg(F.count("*").alias("n"), F.max("members").alias("members"))
+             .where((F.col("n") >= OFTEN) & (F.col("n") * 32 >= F.col("members")))
+             .groupBy("centre").agg(F.collect_list(F.struct("element", "n")).alias("often")))
+    parts = (apart.join(often, "centre", "left").drop("members")
+             .mapInArrow(_telling_differences(like), "node long, centre long, group long, shingles long, element long, loose boolean, still long, apart long"))
     side = lambda s: ["centre", "element", F.col("node").alias(s), *[F.col(c).alias(f"{c}_{s}") for c in ("group", "still", "apart", "shingles")]]
     loose, others = parts.where("loose").select(*side("a")), parts.where("not loose").select(*side("b"))
     can_link = (F.lit(100 + like.similar_of_100) * (F.col("apart_a") + F.col("apart_b") - 2 * F.least("still_a", "still_b"))
