@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kinesync.operators import align, asof
 from kinesync.plans import csv_jobs, dataset, frames, geometry_jobs, record, recordings, stats
+from kinesync.plans.config_datasets import write_config_datasets
 from kinesync.session import fresh_dir, prepare
 from kinesync.sources import messages as msgs
 from kinesync.sources.files import join_path
@@ -328,7 +329,13 @@ def record_episodes(spark: SparkSession, root: str) -> DataFrame:
 
 def record_by_config(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return record.record_by_config(t.topic_messages, t.robot_recordings, t.channel_specs)
+    return _with_rejects(record.record_by_config(t.topic_messages, t.robot_recordings, t.channel_specs),
+                         record.refused_recordings(t.robot_recordings, t.channel_specs), fresh_dir(spark, "by_config"))
+
+
+def config_datasets(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return write_config_datasets(spark, t.topic_messages, t.channel_specs, fresh_dir(spark, "config_datasets"))
 
 
 def recording_folders(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from kinesync.sources import messages as msgs
 from kinesync.sources.samples import CHANNELS, KEY, distinct_samples
 
 CONVENTIONS = ("Units are metres. Quaternions are ordered [qx, qy, qz, qw]. Poses are T_world_obj "
-               "(object in world frame), row-major 4x4. Depth follows the computer-vision convention.")
+               "(object in world frame), row-major 4x4. Frames are rows of 8-bit BGR pixels.")
 
 # dtype and row shape of each stored channel.
 STORED_CHANNELS = {
@@ -253,14 +253,13 @@ def sample_validate(messages: DataFrame, channel_specs: DataFrame, config: str =
     """Messages of a configuration's topics that fail a check, with the first failed check."""
     specs = channel_specs.where(F.col("config_name") == config).select("topic", "position", "shape")
     first = specs.groupBy("topic").agg(F.min_by("shape", "position").alias("shape"))
-    rows = msgs.distinct(messages, "recording_id", "topic", "msg_type", "image", "pose", "joints", "flag")
-    rows = rows.join(broadcast_if_small(first), "topic")
+    rows = messages.join(broadcast_if_small(first), "topic")
     reason = msgs.message_problem(None)
     width_bad = (F.col("joints").isNotNull()
                  & (F.coalesce(F.size("joints.position"), F.lit(-1)) != F.aggregate("shape", F.lit(1), lambda a, x: a * x)))
     reason = F.coalesce(reason, F.when(width_bad, F.lit("width")))
-    return rows.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
-        "recording_id", "msg_id", "topic", "reason")
+    found = rows.select("recording_id", "msg_id", "topic", reason.alias("reason"))
+    return found.where(F.col("reason").isNotNull()).dropDuplicates(["msg_id"])
 
 
 SAMPLE_COMPLETE_SQL = """

@@ -3,8 +3,8 @@
 The plan of every job is: scan the log with a declared schema, set rejected
 messages aside, align keys only (range-partitioned ordered scan), rate limit
 and number in the same pass, then join the payloads of the kept samples back
-by msg_id and decode them. Decoding happens after throttling, so dropped
-samples never pay for pixel work.
+by msg_id. Frames are judged and resized where they are read, and full frames
+are only fetched for kept samples, so dropped frames never cross the network.
 """
 
 from __future__ import annotations
@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 
 from kinesync.functions import processors
 from kinesync.functions.geometry import as_array, quat_to_matrix
-from kinesync.functions.images import bmp_encode_udf, resize_udf, to_bgr_udf
+from kinesync.functions.images import bmp_encode_udf, to_bgr_udf
 from kinesync.operators.align import DEPTH, SLOP_US, align_keys, number_episodes, tick_counts, ticks
 from kinesync.operators.asof import calibration_at
 from kinesync.operators.kernels import TickEpisodeKernel
 from kinesync.operators.scan import OrderedScan
+from kinesync.operators.sizing import broadcast_if_small
 from kinesync.plans.csv_jobs import JOINT_FILE, JOINT_HEADER, POSE_FILE, POSE_HEADER, indexed_csv_rows
 from kinesync.plans.dataset import by_recording, write_manifest
+from kinesync.plans.frames import resized_frames
 from kinesync.plans.geometry_jobs import with_origin_pixel
 from kinesync.sources import messages as msgs
 from kinesync.sources.files import holds_data, join_path, qualified, write_binary_files, write_text_files
@@ -44,11 +46,9 @@ EPISODE_HEADER = ",".join(["arm2_pose.position.x", "arm2_pose.position.y", "arm2
 
 def rejected_messages(messages: DataFrame, topics: Sequence[str], joint_width: int | None = 6) -> DataFrame:
     """Messages of ``topics`` that cannot feed the dataset, with the reason (quarantine table)."""
-    rows = msgs.distinct(messages.where(F.col("topic").isin(list(topics))),
-                         "recording_id", "topic", "msg_type", "image", "pose", "joints", "flag")
-    reason = msgs.message_problem(joint_width)
-    return rows.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
-        "recording_id", "msg_id", "topic", "reason")
+    rows = messages.where(F.col("topic").isin(list(topics))).select(
+        "recording_id", "msg_id", "topic", msgs.message_problem(joint_width).alias("reason"))
+    return rows.where(F.col("reason").isNotNull()).dropDuplicates(["msg_id"])
 
 
 def kept_samples(messages: DataFrame, topics: Sequence[str] = DATASET_TOPICS, id_cols: Sequence[str] = DATASET_IDS,
@@ -61,20 +61,25 @@ def kept_samples(messages: DataFrame, topics: Sequence[str] = DATASET_TOPICS, id
     return out.withColumnRenamed("sample_no", "sample_idx").drop("trigger_id")
 
 
-def payload(messages: DataFrame, topic: str, column: str, id_col: str) -> DataFrame:
-    """(id_col, column) of the distinct messages of one topic, ready to join on msg_id."""
-    return msgs.distinct(messages.where(F.col("topic") == topic), column).withColumnRenamed("msg_id", id_col)
+def payload(messages: DataFrame, topic: str, column: str, id_col: str, wanted: DataFrame | None = None) -> DataFrame:
+    """(id_col, column) of the distinct messages of one topic, ready to join on msg_id.
+
+    With ``wanted``, a stored table with ``id_col``, other messages go before copies are removed.
+    """
+    rows = messages.where(F.col("topic") == topic)
+    if wanted is not None:
+        ids = wanted.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("msg_id"))
+        rows = rows.join(broadcast_if_small(ids), "msg_id", "left_semi")
+    return msgs.distinct(rows, column).withColumnRenamed("msg_id", id_col)
 
 
 def decode_dataset(kept: DataFrame, messages: DataFrame, size: tuple[int, int] = SMALL_SIZE) -> DataFrame:
     """Join the payloads of kept samples and decode them into dataset channels."""
-    rows = (kept.join(payload(messages, msgs.CAM_LEFT, "image", "cam_msg_id"), "cam_msg_id")
+    frames = resized_frames(messages, msgs.CAM_LEFT, size).select(F.col("msg_id").alias("cam_msg_id"), "data")
+    rows = (kept.join(frames, "cam_msg_id")
             .join(payload(messages, msgs.ARM1_POSE, "pose", "pose_msg_id"), "pose_msg_id")
             .join(payload(messages, msgs.ARM1_JOINTS, "joints", "joints_msg_id"), "joints_msg_id"))
-    img = F.col("image")
-    bgr = to_bgr_udf(img["data"], img["height"], img["width"], img["encoding"], img["step"])
-    small = resize_udf(bgr, img["height"], img["width"], F.lit(size[0]), F.lit(size[1]))
-    return rows.select("recording_id", "sample_idx", "stamp_us", small.alias("camera_left_small"),
+    return rows.select("recording_id", "sample_idx", "stamp_us", F.col("data").alias("camera_left_small"),
                        as_array(quat_to_matrix(F.col("pose.position"), F.col("pose.orientation"))).alias("arm1_cp"),
                        F.col("joints.position").alias("arm1_jp"))
 
@@ -163,7 +168,7 @@ def export_raw_dataset(spark: SparkSession, messages: DataFrame, recordings: Dat
                     frame_rel_path("left").alias("left_file"), frame_rel_path("right").alias("right_file")))
     rows = rows.checkpoint(eager=True)
     for cam, topic, id_col in (("left", msgs.CAM_LEFT, "left_msg_id"), ("right", msgs.CAM_RIGHT, "right_msg_id")):
-        frames = kept.select("recording_id", "sample_idx", id_col).join(payload(messages, topic, "image", id_col), id_col)
+        frames = kept.select("recording_id", "sample_idx", id_col).join(payload(messages, topic, "image", id_col, kept), id_col)
         img = F.col("image")
         bgr = to_bgr_udf(img["data"], img["height"], img["width"], img["encoding"], img["step"])
         files = frames.select(
@@ -209,7 +214,10 @@ def episode_ticks(messages: DataFrame, recordings: DataFrame, step_us: int = EPI
 
 def record_episodes(spark: SparkSession, messages: DataFrame, recordings: DataFrame, out_dir: str,
                     step_us: int = EPISODE_STEP_US) -> DataFrame:
-    """Write ee_csv.csv and one left frame per kept tick for every episode; return the kept ticks."""
+    """Write ee_csv.csv and one left frame per kept tick for every episode; return the kept ticks.
+
+    Frames that can't be converted have no file and are listed under ``rejects``.
+    """
     rows = episode_ticks(messages, recordings, step_us).checkpoint(eager=True)
     folder = F.concat(F.format_string("r%d/", F.col("recording_id")),
                       F.date_format(F.timestamp_micros("run_start"), "yyyyMMdd_HHmmss"),
@@ -221,10 +229,13 @@ def record_episodes(spark: SparkSession, messages: DataFrame, recordings: DataFr
     body = rows.select(F.concat(folder, F.lit("/ee_csv.csv")).alias("file"), F.col("frame_idx").alias("order"),
                        F.concat_ws(",", *[F.col(c).cast("string") for c in pose_cols]).alias("line"))
     write_text_files(heads.unionByName(body), out_dir, "file", "order", "line").count()
-    frames = rows.join(payload(messages, msgs.CAM_LEFT, "image", "frame_msg_id"), "frame_msg_id")
+    frames = rows.join(payload(messages, msgs.CAM_LEFT, "image", "frame_msg_id", rows), "frame_msg_id")
     img = F.col("image")
     bgr = to_bgr_udf(img["data"], img["height"], img["width"], img["encoding"], img["step"])
-    files = frames.where(bgr.isNotNull()).select(
+    reason = msgs.image_problem(img)
+    (frames.where(reason.isNotNull()).select("recording_id", "episode_id", "frame_idx", "frame_msg_id", reason.alias("reason"))
+     .write.parquet(join_path(out_dir, "rejects")))
+    files = frames.where(reason.isNull()).select(
         F.concat(folder, F.format_string("/frame%06d_left.bmp", F.col("frame_idx"))).alias("file"),
         bmp_encode_udf(bgr, img["height"], img["width"]).alias("content"))
     write_binary_files(files, out_dir, "file", "content").count()
@@ -233,14 +244,22 @@ def record_episodes(spark: SparkSession, messages: DataFrame, recordings: DataFr
 
 # -- configuration-driven recording ---------------------------------------------
 
+def refused_recordings(recordings: DataFrame, channel_specs: DataFrame) -> DataFrame:
+    """Recordings that ``record_by_config`` can't sample, since their configuration is unknown or names a channel twice."""
+    names = channel_specs.groupBy("config_name").agg((F.count("*") > F.countDistinct("channel")).alias("twice"))
+    reason = F.when(F.col("twice").isNull(), F.lit("unknown_config")).when(F.col("twice"), F.lit("duplicate_channel"))
+    return (recordings.join(broadcast_if_small(names), "config_name", "left").where(reason.isNotNull())
+            .select("recording_id", "config_name", reason.alias("reason")))
+
+
 def record_by_config(messages: DataFrame, recordings: DataFrame, channel_specs: DataFrame,
                      period_us: int = DATASET_PERIOD_US) -> DataFrame:
     """Run the dataset job per configuration on the recordings that use it.
 
     Long output, one row per (sample, channel): recording_id, config_name,
     sample_idx, stamp_us, channel, dtype, shape, data (uint8 channels) and
-    values (float64 channels). Configurations naming a channel twice are
-    rejected, as are channels whose topic never appears.
+    values (float64 channels). Recordings whose configuration names a channel
+    twice give no rows; ``refused_recordings`` lists them.
     """
     specs = channel_specs.orderBy("config_name", "position").collect()
     configs: dict[str, list[dict]] = {}
