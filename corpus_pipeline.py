@@ -14,6 +14,7 @@ from kinesync.llm.mixing import mix_sources
 from kinesync.llm.near_copies import near_copy_components
 from kinesync.llm.packing import pack, token_pieces
 from kinesync.llm.quality_rules import fit_quality, keep_good
+from kinesync.llm.saved import saved
 from kinesync.llm.secret_scan import fit_secrets, mask_secrets
 from kinesync.session import fresh_dir
 
@@ -25,9 +26,18 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies: runs of five words, at least four fifths alike."""
-    kept = near_copy_components(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One row of each group of near copies, by the smallest ``doc_id``: runs of five words, at least four fifths alike.
+
+    Ids can be missing or repeated, so rows are told apart by a number of their own. It is stored with them, since
+    numbering them again could give other numbers. Texts without words are only copies of one another if they share an id.
+    """
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = near_copy_components(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    has_words = F.col("n_shingles") > 0
+    kept = (groups.join(rows.select("_row", "doc_id"), "_row")
+            .groupBy(has_words, F.when(has_words | F.col("doc_id").isNull(), F.col("component_id")), F.when(~has_words, F.col("doc_id")))
+            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))["_row"].alias("_row")))
+    return rows.join(kept.select("_row"), "_row", "left_semi").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,9 +48,9 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def reach_target_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Every document at least once, and those of small sources up to twice."""
-    times = mix_sources(docs, max_repeats=2.0).groupBy("doc_id").agg(F.count("*").cast("int").alias("times"))
-    times = times.withColumnRenamed("doc_id", "read")
-    return (docs.join(times, F.col("doc_id").eqNullSafe(F.col("read")))
+    times = (mix_sources(docs, max_repeats=2.0).groupBy(F.col("doc_id").alias("read"), F.col("source").alias("of"))
+             .agg(F.count("*").cast("int").alias("times")))
+    return (docs.join(times, F.col("doc_id").eqNullSafe(F.col("read")) & F.col("source").eqNullSafe(F.col("of")))
             .withColumn("turn", F.explode(F.sequence(F.lit(1), F.col("times")))).select(docs.columns))
 
 
