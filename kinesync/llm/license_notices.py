@@ -1,6 +1,11 @@
 """Short notices by which texts name their licence, by family. They train the classifier and confirm what it finds."""
 
 NOTICES = {
+    "agpl": [
+        "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+        "Licensed under the GNU Affero General Public License",
+        "SPDX-License-Identifier: AGPL-3.0-or-later",
+    ],
     "apache": [
         "Licensed under the Apache License, Version 2.0",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License",
@@ -12,6 +17,16 @@ NOTICES = {
         "Released under the BSD License",
         "SPDX-License-Identifier: BSD-3-Clause",
     ],
+    "bsl": [
+        "Distributed under the Boost Software License, Version 1.0",
+        "SPDX-License-Identifier: BSL-1.0",
+    ],
+    "cc0": [
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
+        "Released under the Creative Commons CC0 1.0 Universal Public Domain Dedication",
+        "Licensed under CC0 1.0",
+        "SPDX-License-Identifier: CC0-1.0",
+    ],
     "cc_by": [
         "This work is licensed under a Creative Commons Attribution 4.0 International License",
         "Licensed under CC BY 4.0",
@@ -21,11 +36,27 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
     ],
+    "epl": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v2.0",
+        "Licensed under the Eclipse Public License",
+        "SPDX-License-Identifier: EPL-2.0",
+    ],
     "gpl": [
         "This work is licensed under the GNU General Public License, version 3",
         "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
         "SPDX-License-Identifier: GPL-3.0-or-later",
     ],
+    "isc": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "Released under the ISC License",
+        "Licensed under the ISC License",
+        "SPDX-License-Identifier: ISC",
+    ],
+    "lgpl": [
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+        "Licensed under the GNU Lesser General Public License",
+        "SPDX-License-Identifier: LGPL-3.0-or-later",
+    ],
     "mit": [
         "Released under the MIT License",
         "Licensed under the MIT License",
@@ -36,6 +67,14 @@ NOTICES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
         "SPDX-License-Identifier: MPL-2.0",
     ],
+    "unlicense": [
+        "This is free and unencumbered software released into the public domain",
+        "SPDX-License-Identifier: Unlicense",
+    ],
+    "zlib": [
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software",
+        "SPDX-License-Identifier: Zlib",
+    ],
 }
 
 #: Paragraphs that talk of licences without granting one, for the unknown class.

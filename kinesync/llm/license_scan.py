@@ -2,7 +2,8 @@
 
 A paragraph (a line of text) is scored by the word pairs that it shares with the classifier's vocabulary. Its weights
 are a small table, so scoring is a broadcast join and a sum. Paragraphs without any such pair stay unscored: for them
-the classifier always answers unknown.
+the classifier always answers unknown. A notice can be wrapped over several short lines, so these are also scored
+together with the lines after them.
 """
 
 from __future__ import annotations
@@ -10,13 +11,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinesync.llm.license_notices import NOTICES, OTHERS
 
 UNKNOWN = "unknown"
 FAMILIES = [UNKNOWN, *sorted(NOTICES)]
+WRAPPED_LINES = 6      # lines scored together
+WRAPPED_LENGTH = 160   # characters of the longest line that can be part of a wrapped notice
 
 
 def word_pairs(text: Column) -> Column:
@@ -86,7 +89,8 @@ def find_licenses(documents: DataFrame, model: LicenseModel, min_match: float =
     """A row per paragraph that names a licence: ``doc_id``, ``paragraph`` (from 0), ``family``, ``probability``, ``match``.
 
     ``match`` is the largest share of a known notice's word pairs, of that family, that the paragraph holds. Both the
-    classifier's first choice and a match of at least ``min_match`` are needed. Null and empty texts name none.
+    classifier's first choice and a match of at least ``min_match`` are needed. Null and empty texts name none. Of a
+    notice wrapped over lines, ``paragraph`` is the first line; it gives a row if no line near it names that family alone.
     """
     spark = documents.sparkSession
     columns = [f"w{i}" for i in range(len(FAMILIES))]
@@ -94,15 +98,28 @@ def find_licenses(documents: DataFrame, model: LicenseModel, min_match: float =
                                   "pair string, " + ", ".join(f"{c} double" for c in columns))
     paragraphs = (documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.monotonically_increasing_id().alias("row"), "text")
                   .select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("paragraph", "line")))
-    pairs = paragraphs.select("doc_id", "row", "paragraph", F.explode(F.array_distinct(word_pairs(F.col("line")))).alias("pair"))
-    scored = (pairs.join(F.broadcast(table), "pair").groupBy("row", "doc_id", "paragraph")
-              .agg(F.collect_set("pair").alias("pairs"), *[(F.sum(c) + F.lit(float(b))).alias(c) for c, b in zip(columns, model.bias)]))
-    top = F.greatest(*columns)
-    family = F.coalesce(*[F.when(F.col(c) == top, F.lit(f)) for c, f in zip(columns, FAMILIES)])
+    short = (F.length("line") <= WRAPPED_LENGTH).alias("short")
+    pairs = paragraphs.select("doc_id", "row", "paragraph", short, F.explode(F.array_distinct(word_pairs(F.col("line")))).alias("pair"))
+    lines = (pairs.join(F.broadcast(table), "pair").repartition("row").groupBy("row", "doc_id", "paragraph", "short")
+             .agg(F.collect_set("pair").alias("pairs"), *[F.sum(c).alias(c) for c in columns]))
+    ahead = Window.partitionBy("row", "short").orderBy("paragraph").rangeBetween(0, WRAPPED_LINES - 1)
+    scores = lambda sums: F.array(*[s + F.lit(float(b)) for s, b in zip(sums, model.bias)]).alias("scores")
+    lines = lines.select("row", "doc_id", "paragraph", "short", "pairs", scores([F.col(c) for c in columns]), F.struct(
+        F.lit(True).alias("wrapped"), F.array_distinct(F.flatten(F.collect_list("pairs").over(ahead))).alias("pairs"),
+        scores([F.sum(c).over(ahead) for c in columns])).alias("joined"))
+    alone = F.struct(F.lit(False).alias("wrapped"), "pairs", "scores")
+    several = F.col("short") & (F.size("joined.pairs") > F.size("pairs"))
+    scored = (lines.select("row", "doc_id", "paragraph", F.explode(F.when(several, F.array(alone, "joined")).otherwise(F.array(alone))).alias("x"))
+              .select("row", "doc_id", "paragraph", "x.*"))
+    top = F.array_max("scores")
+    family = F.element_at(F.array(*map(F.lit, FAMILIES)), F.array_position("scores", top).cast("int"))
     known = spark.createDataFrame([(f, [sorted(set(p)) for g, p in model.notices if g == f]) for f in FAMILIES if f != UNKNOWN],
                                   "family string, notices array<array<string>>")
     match = F.array_max(F.transform("notices", lambda n: F.size(F.array_intersect("pairs", n)) / F.size(n)))
+    near = Window.partitionBy("row", "family").orderBy("paragraph").rangeBetween(1 - WRAPPED_LINES, WRAPPED_LINES - 1)
+    rank = F.struct(~F.col("wrapped"), "match", "paragraph")
     return (scored.withColumn("family", family).join(F.broadcast(known), "family").withColumn("match", match)
-            .withColumn("probability", 1 / sum((F.exp(F.col(c) - top) for c in columns), F.lit(0.0)))
+            .withColumn("probability", 1 / F.aggregate("scores", F.lit(0.0), lambda total, x: total + F.exp(x - top)))
             .where(F.col("match") >= min_match)
+            .withColumn("best", F.max(rank).over(near)).where(~F.col("wrapped") | (rank == F.col("best")))
             .select("doc_id", "paragraph", "family", "probability", "match"))
