@@ -23,7 +23,7 @@ from kinesync.operators.kernels import TickEpisodeKernel
 from kinesync.operators.scan import OrderedScan
 from kinesync.operators.sizing import broadcast_if_small
 from kinesync.plans.csv_jobs import JOINT_FILE, JOINT_HEADER, POSE_FILE, POSE_HEADER, indexed_csv_rows
-from kinesync.plans.dataset import by_recording, write_manifest
+from kinesync.plans.dataset import by_recording, config_validate, write_manifest
 from kinesync.plans.frames import resized_frames
 from kinesync.plans.geometry_jobs import with_origin_pixel
 from kinesync.sources import messages as msgs
@@ -295,28 +295,31 @@ def record_by_config(messages: DataFrame, recordings: DataFrame, channel_specs:
     return out
 
 
-def channel_processor(messages: DataFrame, channel_specs: DataFrame, config: str = "hand_eye_small") -> DataFrame:
+def channel_processor(messages: DataFrame, channel_specs: DataFrame) -> DataFrame:
     """Each channel's processor applied to every message of its topic, checked against the channel shape.
 
-    One row per (message, channel): recording_id, msg_id, channel, dtype,
-    n_values (bytes for uint8, values for float64) and valid.
+    One row per message and channel of every valid configuration: config_name,
+    recording_id, msg_id, channel, dtype, n_values (bytes for uint8, values for
+    float64) and valid. Channels that decode a topic alike share one decoding.
     """
-    chans = [r.asDict() for r in channel_specs.where(F.col("config_name") == config).orderBy("position").collect()]
-    parts = []
-    for ch in chans:
-        col_name = msgs.PAYLOAD_OF_TYPE[ch["msg_type"]]
-        rows = msgs.distinct(messages.where(F.col("topic") == ch["topic"]), "recording_id", col_name)
+    valid = config_validate(channel_specs, messages).where("valid").select("config_name")
+    topics: dict[tuple, dict[tuple, list[dict]]] = {}
+    for r in channel_specs.join(valid, "config_name", "left_semi").orderBy("config_name", "position").collect():
+        decoding = (r.decoder, r.dtype, tuple(r["shape"]), tuple(r.resize_to or ()))
+        topics.setdefault((r.topic, r.msg_type), {}).setdefault(decoding, []).append(r.asDict())
+    out = messages.sparkSession.createDataFrame([], "config_name string, recording_id long, msg_id long, channel string, "
+                                                    "dtype string, n_values int, valid boolean")
+    for (topic, msg_type), decodings in topics.items():
+        col_name = msgs.PAYLOAD_OF_TYPE[msg_type]
+        rows = msgs.distinct(messages.where(F.col("topic") == topic), "recording_id", col_name)
         rows = rows.where(F.col(col_name).isNotNull())
         if col_name == "image":
             rows = rows.where(msgs.image_problem(F.col("image")).isNull())
-        tensor = processors.get(ch["decoder"])(ch)
-        parts.append(rows.select("recording_id", "msg_id", F.lit(ch["channel"]).alias("channel"),
-                                 F.lit(ch["dtype"]).alias("dtype"), tensor.alias("_t"))
-                     .select("recording_id", "msg_id", "channel", "dtype",
-                             processors.tensor_size(F.col("_t"), ch["dtype"]).alias("n_values"),
-                             processors.shape_ok(F.col("_t"), ch).alias("valid")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        alike = list(decodings.values())
+        rows = rows.select("recording_id", "msg_id", *[processors.get(c[0]["decoder"])(c[0]).alias(f"_t{i}") for i, c in enumerate(alike)])
+        cells = [F.struct(F.lit(ch["config_name"]).alias("config_name"), F.lit(ch["channel"]).alias("channel"), F.lit(ch["dtype"]).alias("dtype"),
+                          processors.tensor_size(F.col(f"_t{i}"), ch["dtype"]).alias("n_values"),
+                          processors.shape_ok(F.col(f"_t{i}"), ch).alias("valid")) for i, c in enumerate(alike) for ch in c]
+        out = out.unionByName(rows.select("recording_id", "msg_id", F.explode(F.array(*cells)).alias("cell"))
+                              .select("recording_id", "msg_id", "cell.*"))
     return out
-
