@@ -187,7 +187,9 @@ def zero_fill(spark: SparkSession, root: str) -> DataFrame:
 
 def sample_validate(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return dataset.sample_validate(t.topic_messages, t.channel_specs)
+    path = join_path(fresh_dir(spark, "sample_validate"), "rejects")
+    dataset.sample_validate(t.topic_messages, t.channel_specs).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def sample_complete(spark: SparkSession, root: str) -> DataFrame:
