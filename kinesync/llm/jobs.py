@@ -11,6 +11,7 @@ from kinesync.llm.ball_search import top_k, whole_vectors
 from kinesync.llm.license_scan import find_licenses, fit_licenses
 from kinesync.llm.mixing import mix_sources
 from kinesync.llm.near_copies import Likeness, near_copy_components
+from kinesync.llm.ngram_join import ngram_components
 from kinesync.llm.packing import pack, token_pieces
 from kinesync.llm.personal_data import BASE_KINDS, find_personal_data
 from kinesync.llm.quality_rules import fit_quality, judge
@@ -100,3 +101,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document holds e-mail and IP addresses, card and phone numbers, and other personal data."""
     return _span_digest(find_personal_data(documents(spark, tables_dir)), BASE_KINDS)
+
+
+def ngram_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose sets of 5-word n-grams are at least 80 percent alike, by an exact join."""
+    return ngram_components(documents(spark, tables_dir))
