@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinesync.operators import align, asof
-from kinesync.plans import csv_jobs, dataset, frames, geometry_jobs, record, recordings, stats
+from kinesync.plans import csv_jobs, dataset, frames, geometry_jobs, pose_at_frames, record, recordings, stats
+from kinesync.plans import pose_overlay as overlay
+from kinesync.plans import raw_import as importing
+from kinesync.plans import recording_datasets as own_datasets
 from kinesync.plans.config_datasets import write_config_datasets
 from kinesync.session import fresh_dir, prepare
 from kinesync.sources import messages as msgs
@@ -348,3 +351,30 @@ def recording_catalog(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return recordings.recording_catalog(t.robot_recordings, t.topic_messages, t.stored_samples, t.export_lines,
                                         t.export_frames, t.camera_calibrations)
+
+
+# -- checks and imports of recorded data ----------------------------------------
+
+def frame_pose_interpolate(spark: SparkSession, root: str) -> DataFrame:
+    return pose_at_frames.frame_pose_interpolate(_t(spark, root).topic_messages)
+
+
+def pose_overlay(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    rows = overlay.pose_overlay(spark, t.export_frames, t.export_lines, t.robot_recordings, t.camera_calibrations, fresh_dir(spark, "marked_frames"))
+    return rows.select("path", "recording_id", "sample_idx", "poses", "visible", "marked")
+
+
+def raw_import(spark: SparkSession, root: str) -> DataFrame:
+    """The stored samples together with those of all exported recordings, read back from one dataset."""
+    t = _t(spark, root)
+    out_dir = fresh_dir(spark, "raw_import")
+    path = join_path(out_dir, "dataset")
+    importing.store_samples(spark, t.stored_samples, path)
+    left_out = importing.import_raw(spark, t.export_lines, t.export_frames, path)
+    return _with_rejects(spark.read.parquet(path).select(*importing.COLUMNS), left_out, out_dir)
+
+
+def recording_datasets(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return own_datasets.recording_datasets(spark, t.topic_messages, t.robot_recordings, fresh_dir(spark, "recordings"))

@@ -162,9 +162,11 @@ def parse_number(c: F.Column) -> F.Column:
     return F.when(F.lower(c) == "nan", F.lit(float("nan"))).otherwise(c.try_cast("double"))
 
 
-def parse_indexed_lines(lines: DataFrame, file_name: str, n_values: int, values_col: str):
+def parse_indexed_lines(lines: DataFrame, file_name: str, n_values: int, values_col: str, keep: tuple[str, ...] = ()):
     """Good and rejected data lines of exported ``file_name`` files (header at line 0).
 
+    Good lines also have the columns of ``lines`` named in ``keep``.
+
     A good line has 1 + ``n_values`` comma-separated fields: an integer index,
     then numbers (plain, exponent or nan). Blank lines are ignored. Returns
     (good: recording_id, sample_idx, values; rejects: path, line_no, reason).
@@ -181,7 +183,7 @@ def parse_indexed_lines(lines: DataFrame, file_name: str, n_values: int, values_
     data = data.withColumn("reason", reason)
     good = data.where(F.col("reason").isNull()).select(
         "recording_id", F.col("f")[0].try_cast("long").alias("sample_idx"),
-        F.transform(values, parse_number).alias(values_col))
+        F.transform(values, parse_number).alias(values_col), *keep)
     rejects = data.where(F.col("reason").isNotNull()).select("path", "line_no", "reason", "text")
     return good, rejects
 
