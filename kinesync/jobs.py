@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinesync.operators import align, asof
-from kinesync.plans import csv_jobs, dataset, frames, geometry_jobs, pose_at_frames, record, recordings, stats
+from kinesync.plans import csv_jobs, dataset, frames, geometry_jobs, motion, pose_at_frames, record, recordings, stats
 from kinesync.plans import pose_overlay as overlay
 from kinesync.plans import raw_import as importing
 from kinesync.plans import recording_datasets as own_datasets
@@ -378,3 +378,7 @@ def raw_import(spark: SparkSession, root: str) -> DataFrame:
 def recording_datasets(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return own_datasets.recording_datasets(spark, t.topic_messages, t.robot_recordings, fresh_dir(spark, "recordings"))
+
+
+def motion_dataset(spark: SparkSession, root: str) -> DataFrame:
+    return motion.record_motion(spark, _t(spark, root).topic_messages, fresh_dir(spark, "motion"))

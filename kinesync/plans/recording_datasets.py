@@ -119,5 +119,7 @@ def recording_datasets(spark: SparkSession, messages: DataFrame, recordings: Dat
 def read_recording(spark: SparkSession, out_dir: str, folder: str) -> DataFrame:
     """The dataset in one recording's folder."""
     root = join_path(qualified(spark, out_dir), safe_name(folder))
-    about = json.loads("\n".join(r.value for r in spark.read.text(f"{root}/_manifest.json").collect()))
-    return spark.read.parquet(f"{root}/{about['files']}")
+    fs, base = _filesystem(root)
+    with fs.open_input_stream(join_path(base, "_manifest.json")) as about:
+        files = json.loads(about.read())["files"]
+    return spark.read.parquet(f"{root}/{files}")
