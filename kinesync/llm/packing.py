@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +26,15 @@ from kinesync.llm.textblocks import row_blocks
 #: Words, numbers, runs of other characters and white space: how the vocabulary's texts were cut before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Ids of the vocabulary's markers, which count as one token also where a text holds their string.
+MARKERS = {"<|endoftext|>": 50256}
+
 
 @cache
 def _encoding(path: str) -> tiktoken.Encoding:
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=MARKERS)
 
 
 def token_pieces(documents: DataFrame, vocabulary: str, end_id: int = 2, capacity: int = 1024) -> DataFrame:
@@ -43,7 +46,7 @@ def token_pieces(documents: DataFrame, vocabulary: str, end_id: int = 2, capacit
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoding(vocabulary).encode_ordinary
+        encode = partial(_encoding(vocabulary).encode, allowed_special="all")
         for batch in batches:
             for rows in row_blocks(batch, "text"):
                 out = []

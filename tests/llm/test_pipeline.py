@@ -30,3 +30,20 @@ def test_mix_repeats_rows_without_id_by_their_own_source(spark):
     rows = [(None, s, f"{s} {k} " + "w " * 20) for s, n in (("a", 60), ("b", 60), ("c", 60)) for k in range(n)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
     assert Counter(r.text for r in corpus_pipeline.reach_target_mix(spark, docs, "").collect()) == Counter(t for _, _, t in rows)
+
+
+def test_other_columns_come_back_unchanged(spark):
+    extra = ["turn", "_row", "row", "times", "read", "of", "doc", "no_id", "col"]
+    rows = [(i, f"s{i % 2}", _text(i), *[f"{c}{i}" for c in extra]) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, " + ", ".join(f"`{c}` string" for c in extra))
+    for stage in (corpus_pipeline.drop_near_copies, corpus_pipeline.reach_target_mix, corpus_pipeline.hide_secrets):
+        out = stage(spark, docs, "")
+        assert out.columns == docs.columns
+        assert set(map(tuple, out.collect())) == set(rows)
+
+
+def test_every_stage_takes_an_empty_table(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, str(tmp_path)).count() == 0
