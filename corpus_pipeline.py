@@ -31,13 +31,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     Ids can be missing or repeated, so rows are told apart by a number of their own. It is stored with them, since
     numbering them again could give other numbers. Texts without words are only copies of one another if they share an id.
     """
-    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()))
-    groups = near_copy_components(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
+    rows = saved(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")))
+    groups = near_copy_components(rows.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text"))).withColumnRenamed("doc_id", "row")
     has_words = F.col("n_shingles") > 0
-    kept = (groups.join(rows.select("_row", "doc_id"), "_row")
+    kept = (groups.join(rows.select("row", "doc.doc_id"), "row")
             .groupBy(has_words, F.when(has_words | F.col("doc_id").isNull(), F.col("component_id")), F.when(~has_words, F.col("doc_id")))
-            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))["_row"].alias("_row")))
-    return rows.join(kept.select("_row"), "_row", "left_semi").select(docs.columns)
+            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))["row"].alias("row")))
+    return rows.join(kept.select("row"), "row", "left_semi").select("doc.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -50,8 +50,9 @@ def reach_target_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     """Every document at least once, and those of small sources up to twice."""
     times = (mix_sources(docs, max_repeats=2.0).groupBy(F.col("doc_id").alias("read"), F.col("source").alias("of"))
              .agg(F.count("*").cast("int").alias("times")))
-    return (docs.join(times, F.col("doc_id").eqNullSafe(F.col("read")) & F.col("source").eqNullSafe(F.col("of")))
-            .withColumn("turn", F.explode(F.sequence(F.lit(1), F.col("times")))).select(docs.columns))
+    same = F.col("doc.doc_id").eqNullSafe(F.col("read")) & F.col("doc.source").eqNullSafe(F.col("of"))
+    return (docs.select(F.struct("*").alias("doc")).join(times, same)
+            .select("doc", F.explode(F.sequence(F.lit(1), F.col("times")))).select("doc.*"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -108,10 +108,11 @@ def first_sample_timeout_job(spark: SparkSession, log_dir: str, work_dir: str, r
     starts = recordings.select("recording_id", F.unix_micros("started_at").alias("start_us"))
 
     def build(feed):
-        rows = accepted(feed.log, horizon_us)
-        ev = feed.timed(rows.select("recording_id", "msg_id", "received_at",
-                                    F.unix_micros("received_at").alias("received_us"), event_us().alias("stamp_us"),
-                                    F.coalesce(msgs.topic_code(SYNC_TOPICS), F.lit(-1)).alias("tcode")))
+        rows = accepted(feed.log, horizon_us, without_stamp=True)
+        received = F.unix_micros("received_at")
+        code = F.when(F.col("stamp").isNotNull(), msgs.topic_code(SYNC_TOPICS))  # others only show that the recording exists
+        ev = feed.timed(rows.select("recording_id", "msg_id", "received_at", received.alias("received_us"),
+                                    F.coalesce(event_us(), received).alias("stamp_us"), F.coalesce(code, F.lit(-1)).alias("tcode")))
         kernel = FirstSampleKernel(ApproxSyncKernel(len(SYNC_TOPICS), SLOP_US, DEPTH, SYNC_ID_COLS))
         first = ordered_stream(ev, kernel, ["recording_id"], "stamp_us", ["stamp_us", "msg_id"],
                                ["stamp_us", "msg_id", "tcode"], horizon_us)
@@ -176,7 +177,7 @@ def ingest_job(spark: SparkSession, log_dir: str, work_dir: str, horizon_us: int
          .coalesce(1).write.mode("overwrite").parquet(f"{counts_dir}/batch_id={batch_id}"))
 
     def build(feed):
-        rows = accepted(feed.log, horizon_us)
+        rows = accepted(feed.log, horizon_us, without_stamp=True)
         distinct = feed.timed(rows).dropDuplicates(["msg_id", "received_at"])
         return {"messages": (distinct, parquet_sink(("recording_id",))),
                 "row_counts_log": (rows.select("recording_id", "topic"), batch_sink(count_rows))}

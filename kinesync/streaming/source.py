@@ -56,15 +56,15 @@ def event_us():
     return F.when(F.col("topic") == F.lit(SWITCH), F.unix_micros("received_at")).otherwise(F.unix_micros("stamp"))
 
 
-def accepted(messages: DataFrame, horizon_us: int = HORIZON_US) -> DataFrame:
+def accepted(messages: DataFrame, horizon_us: int = HORIZON_US, without_stamp: bool = False) -> DataFrame:
     """Messages that arrived at most ``horizon_us`` after their event time.
 
-    Drops messages without an event time and those with an unset stamp, which
-    lies decades before their arrival. Works on batch and streaming frames, so
-    the batch result a stream must equal is computed with the same rule.
+    Drops those with an unset stamp, which lies decades before their arrival. Messages without an event time can't be
+    late: they are kept if ``without_stamp`` is set, for jobs that don't place messages in time. Works on batch and
+    streaming frames, so the batch result a stream must equal is computed with the same rule.
     """
     ev = event_us()
-    return messages.where(ev.isNotNull() & (F.unix_micros("received_at") - ev <= F.lit(int(horizon_us))))
+    return messages.where(F.coalesce(F.unix_micros("received_at") - ev <= F.lit(int(horizon_us)), F.lit(without_stamp)))
 
 
 def write_end_marker(spark: SparkSession, control_dir: str, name: str) -> None:

@@ -47,11 +47,14 @@ def arrival_log(seed=5):
     mid += 1
     rows.append({"msg_id": mid, "recording_id": 2, "topic": ARM1_POSE, "stamp_us": 0,
                  "received_us": 200_500_000})  # an unset stamp
+    for rec, topic in ((1, ARM1_POSE), (3, CAM_LEFT)):  # messages without a stamp, one of them all that its recording has
+        mid += 1
+        rows.append({"msg_id": mid, "recording_id": rec, "topic": topic, "stamp_us": None, "received_us": 200_600_000 + mid})
     rows.sort(key=lambda r: r["received_us"])
     return rows
 
 
-def run_job(spark, tmp_path, make_job):
+def run_job(spark, tmp_path, make_job, without_stamp=False):
     rows = arrival_log()
     log_dir = str(tmp_path / "log")
     work = str(tmp_path / "job")
@@ -68,7 +71,7 @@ def run_job(spark, tmp_path, make_job):
     job.run()
     job.finish()
     written = [r for chunk in chunks for r in chunk]
-    batch_input = accepted(messages(spark, written), HORIZON_US)
+    batch_input = accepted(messages(spark, written), HORIZON_US, without_stamp)
     return job, batch_input
 
 
@@ -108,7 +111,7 @@ def test_stream_progress_equals_batch(spark, tmp_path):
 
 
 def test_stream_hold_and_timeout_equal_batch(spark, tmp_path):
-    recs = spark.createDataFrame([(1, 100_000_000 + 7), (2, 200_000_000 - 3_000_000)],
+    recs = spark.createDataFrame([(1, 100_000_000 + 7), (2, 200_000_000 - 3_000_000), (3, 190_000_000)],
                                  "recording_id long, s long").select("recording_id",
                                                                      F.timestamp_micros("s").alias("started_at"))
     job, acc = run_job(spark, tmp_path / "hold",
@@ -118,15 +121,15 @@ def test_stream_hold_and_timeout_equal_batch(spark, tmp_path):
     assert rows_of(sj.read_ticks(job), cols) == want
     assert len(want) > 100
     job, acc = run_job(spark, tmp_path / "timeout", lambda log, work: sj.first_sample_timeout_job(
-        spark, log, work, recs, timeout_us=1_000_000, horizon_us=HORIZON_US))
+        spark, log, work, recs, timeout_us=1_000_000, horizon_us=HORIZON_US), without_stamp=True)
     cols = ["recording_id", "first_sample_us", "wait_us"]
     want = rows_of(stats.first_sample_timeout(acc, recs, align.sync_approx(acc), 1_000_000), cols)
     assert rows_of(sj.read_alerts(job), cols) == want
-    assert [r[0] for r in want] == [2]  # recording 2 started 3 s before its first sample
+    assert [r[0] for r in want] == [2, 3]  # recording 2 started 3 s before its first sample, and 3 has none
 
 
 def test_stream_ingest_stores_each_message_once(spark, tmp_path):
-    job, acc = run_job(spark, tmp_path, lambda log, work: sj.ingest_job(spark, log, work, horizon_us=HORIZON_US))
+    job, acc = run_job(spark, tmp_path, lambda log, work: sj.ingest_job(spark, log, work, horizon_us=HORIZON_US), without_stamp=True)
     loaded = sj.read_output(job, "messages")
     assert loaded.count() == loaded.select("msg_id").distinct().count() == acc.select("msg_id").distinct().count()
     cols = ["recording_id", "topic", "messages", "copies", "first_stamp_us", "last_stamp_us", "late"]
