@@ -54,7 +54,7 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     rest = without_spans(repeated_spans(documents(spark, tables_dir)))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, x: n + x["stop"] - x["start"])
     return rest.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
-                       F.sha2("rest", 256).alias("kept_sha256"))
+                       F.sha2("rest", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("rest").cast("string")).alias("text"))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

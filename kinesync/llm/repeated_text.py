@@ -8,8 +8,9 @@ with the lowest hash. Equal windows have equal anchors at the same place, and ne
    that occurs once has no repeats. Counting settles both, and what is left are the edges of repeated passages.
 2. Edge runs with the same anchor meet in a task, which sorts their windows as suffixes (``suffix_sort``): equal ones
    end up side by side. Equality is checked on the bytes.
-3. An anchor with very many edge runs is spread over several tasks. Windows that no task could pair are then counted
-   by hash across all tasks.
+3. An anchor with very many edge runs is told apart by more text around it: runs are cut by where in the window the
+   anchor lies, and parts only meet if they agree in all bytes that such windows share. Parts that repeat in full are
+   settled by counting again, parts alone with their bytes have no repeats, and the rest are cut in halves.
 """
 
 from __future__ import annotations
@@ -18,16 +19,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinesync.llm.saved import saved
 from kinesync.llm.suffix_sort import PrefixHashes, same_bytes, sort_suffixes
-from kinesync.llm.textblocks import BLOCK_BYTES, row_blocks, text_bytes
+from kinesync.llm.textblocks import BLOCK_BYTES, mix, row_blocks, text_bytes
 
 GRAM = 32
 TASK_RUNS = 2_000
 ROW = ["row_a", "row_b"]  # two hashes of a whole text: equal texts repeat in the same places
+PAIRED = [*ROW, "start", "stop", "place", "settled", "passage"]
 SPANS = "array<struct<start:long,stop:long>>"
 
 
@@ -121,12 +124,18 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _pair_windows(length: int):
-    """Sort the windows of each group. Gives the byte ranges of repeats, and of spread groups the windows to count."""
+    """Sort the windows of each group. Gives the byte ranges of repeats, and the runs of very common anchors as they are."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _groups(batches):
+            common = table["spread"]
+            for batch in table.filter(common).select([*ROW, "start", "place", "settled", "passage"]).to_batches():
+                yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.nulls(batch.num_rows, pa.int64()), *batch.columns[3:]], PAIRED)
+            table = table.filter(pa.compute.invert(common))
+            if not table.num_rows:
+                continue
             ends, data = text_bytes(pa.concat_arrays(table["passage"].chunks))
-            start, place, settled, spread = (table[c].to_numpy() for c in ("start", "place", "settled", "spread"))
+            start, place, settled = (table[c].to_numpy() for c in ("start", "place", "settled"))
             count = np.diff(ends) - length + 1
             member = np.repeat(np.arange(len(count)), count)
             nth = np.arange(len(member)) - np.repeat(np.cumsum(count) - count, count)
@@ -142,27 +151,69 @@ def _pair_windows(length: int):
             side = side[same_bytes(data, at[side], at[side + 1], length)]
             found = np.zeros(len(data) + 1, bool)
             found[at[side]] = found[at[side + 1]] = True
-            later = np.zeros(len(data) + 1, bool)
-            later[at[side + 1]] = True
 
             windows = ends[member] + nth
             twice = found[windows] & ~settled[member]
             opens = np.flatnonzero(twice & ~(np.concatenate(([False], twice[:-1])) & (nth > 0)))
             closes = np.flatnonzero(twice & ~(np.concatenate((twice[1:], [False])) & (nth < count[member] - 1)))
-            single = np.flatnonzero(spread[member] & ~later[windows])  # one of each kind of window
-            others = PrefixHashes(data, 1) if len(single) else hashes
-            of = np.concatenate((member[opens], member[single]))
-            low = start[of] + np.concatenate((nth[opens], nth[single]))
-            high = np.concatenate((start[member[closes]] + nth[closes], start[member[single]] + nth[single])) + length
-            open_ = np.arange(len(of)) < len(opens)
-            digest = [pa.array(np.concatenate((np.zeros(len(opens), np.uint64), h.of(windows[single], windows[single] + length))).view(np.int64), mask=open_)
-                      for h in (hashes, others)]
-            yield pa.RecordBatch.from_arrays([*[pa.array(table[c].to_numpy()[of]) for c in ROW], pa.array(low), pa.array(high), *digest],
-                                             [*ROW, "start", "stop", "window_a", "window_b"])
+            of, none = member[opens], len(opens)
+            yield pa.RecordBatch.from_arrays(
+                [*[pa.array(table[c].to_numpy()[of]) for c in ROW], pa.array(start[of] + nth[opens]), pa.array(start[member[closes]] + nth[closes] + length),
+                 pa.nulls(none, pa.int64()), pa.nulls(none, pa.bool_()), pa.nulls(none, pa.binary())], PAIRED)
+
+    return run
+
+
+def _parts(length: int, width: int):
+    """Cut runs where the anchor's place in the window passes a multiple of ``width``.
+
+    ``shared`` hashes the bytes that all windows of such a part have in common, also in other runs, and ``text_a`` and
+    ``text_b`` all of the part.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in row_blocks(batch, "passage"):
+                ends, data = text_bytes(rows.column("passage"))
+                place, windows = rows.column("place").to_numpy(), np.diff(ends) - length + 1
+                low = (place - windows + 1) // width
+                parts = place // width - low + 1
+                row = np.repeat(np.arange(len(parts)), parts)
+                bucket = low[row] + np.arange(len(row)) - np.repeat(np.cumsum(parts) - parts, parts)
+                most = np.minimum((bucket + 1) * width - 1, length - GRAM)  # bytes before the anchor, at most
+                first = np.maximum(0, place[row] - most)
+                last = np.minimum(windows[row] - 1, place[row] - bucket * width)
+                anchor, begin, stop = ends[row] + place[row], ends[row] + first, ends[row] + last + length
+                hashes = PrefixHashes(data)
+                digests = [mix(hashes.of(anchor - bucket * width, anchor - most + length) ^ bucket.astype(np.uint64)), hashes.of(begin, stop), PrefixHashes(data, 1).of(begin, stop)]
+                text = pa.array([data[a:b].tobytes() for a, b in zip(begin, stop)], pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [*[rows.column(c).take(pa.array(row)) for c in ROW], pa.array(rows.column("start").to_numpy()[row] + first), pa.array(place[row] - first),
+                     rows.column("settled").take(pa.array(row)), text, *[pa.array(d.view(np.int64)) for d in digests]],
+                    [*ROW, "start", "place", "settled", "passage", "shared", "text_a", "text_b"])
 
     return run
 
 
+def _repeats_of_common(runs: DataFrame, length: int) -> DataFrame:
+    """``row_a``, ``row_b``, ``start`` and ``stop`` of repeats among runs of very common anchors."""
+    found = runs.select(*ROW, "start", F.col("start").alias("stop")).where("false")
+    width = 1 << (length - GRAM).bit_length()
+    while width > 1 and not runs.isEmpty():
+        width //= 2
+        parts = saved(runs.mapInArrow(_parts(length, width), "row_a long, row_b long, start long, place long, settled boolean, passage binary, "
+                                                            "shared long, text_a long, text_b long"))
+        same = ["shared", "text_a", "text_b"]
+        kinds = parts.groupBy(*same).agg(F.count("*").alias("n"), F.max("settled").alias("settled"),
+                                         F.min(F.struct(*ROW, "start", "place", "passage")).alias("one"))
+        whole = parts.where("not settled").join(kinds.where("n > 1").select(*same), same)
+        found = found.unionByName(whole.select(*ROW, "start", (F.col("start") + F.octet_length("passage")).alias("stop")))
+        settled = F.col("settled") | (F.col("n") > 1)
+        open_ = kinds.groupBy("shared").agg(F.count("*").alias("kinds"), F.min(settled).alias("all_settled")).where("kinds > 1 and not all_settled").select("shared")
+        runs = saved(kinds.join(open_, "shared").select("one.*", settled.alias("settled")))
+    return found
+
+
 def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
     """``doc_id``, ``text`` and ``spans``: the byte ranges of ``text`` that repeat anywhere, as separate maximal runs.
 
@@ -191,11 +242,10 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
                 .mapInArrow(_passages, "row_a long, row_b long, anchor long, salt int, spread boolean, settled boolean, "
                                        "start long, bytes long, place long, passage binary"))
     paired = saved(passages.repartition("anchor", "salt").sortWithinPartitions("anchor", "salt")
-                   .mapInArrow(_pair_windows(length), "row_a long, row_b long, start long, stop long, window_a long, window_b long"))
-    loose = paired.where("window_a is not null")
-    again = loose.groupBy("window_a", "window_b").agg(F.count("*").alias("n")).where("n > 1").select("window_a", "window_b")
-    ranges = (whole.unionByName(paired.where("window_a is null").select(*ROW, "start", "stop"))
-              .unionByName(loose.join(again, ["window_a", "window_b"]).select(*ROW, "start", "stop"))
+                   .mapInArrow(_pair_windows(length), "row_a long, row_b long, start long, stop long, place long, settled boolean, passage binary"))
+    common = paired.where("passage is not null").drop("stop")
+    ranges = (whole.unionByName(paired.where("passage is null").select(*ROW, "start", "stop"))
+              .unionByName(_repeats_of_common(common, length))
               .groupBy(*ROW).agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("ranges")))
     merged = F.aggregate("ranges", F.expr(f"cast(array() as {SPANS})"), lambda done, x: F.when(
         (F.size(done) > 0) & (F.try_element_at(done, F.lit(-1))["stop"] >= x["start"]),
