@@ -27,6 +27,8 @@ CERTAINTY = {
 }
 BASE_KINDS = ["email", "ip", "card", "phone"]
 NEARBY = 40
+BLOCK = 256
+PIECE = 4_096  # characters of a text that are searched for words nearby at once
 
 
 def _digits(text: Column) -> Column:
@@ -62,26 +64,47 @@ def _valid(kind: str, hit: Column) -> Column:
     return F.lit(True)
 
 
-def _spans(kind: str, order: int, pattern: str) -> Column:
-    """Valid matches with their place. Texts between matches give the places: each match starts after all before it."""
-    hits, gaps = F.col(kind), F.split("text", pattern, -1)
-    last = lambda done: F.element_at(done, -1)
-    placed = F.aggregate(
-        F.arrays_zip(hits.alias("hit"), F.slice(gaps, 1, F.size(hits)).alias("gap")),
-        F.array(F.struct(F.lit(0).alias("start"), F.lit(0).alias("stop"), F.lit("").alias("hit"))),
-        lambda done, x: F.concat(done, F.array(F.struct(
-            (last(done)["stop"] + F.length(x["gap"])).alias("start"),
-            (last(done)["stop"] + F.length(x["gap"]) + F.length(x["hit"])).alias("stop"), x["hit"].alias("hit")))))
+def _with_starts(texts: DataFrame, patterns: dict[str, str]) -> DataFrame:
+    """Adds ``<kind>_starts`` for each list of hits: each starts after all hits, and all text between them, before it.
+
+    SQL functions have no running sum, and growing a list by one copies it. So sums run over blocks of hits, and within
+    each block: copying stays small beside the text, however many hits it has. Each step is a column of its own, since
+    Spark would work out an expression inside a function over a list again for every element.
+    """
+    def running(sizes: Column, first: Column) -> Column:
+        return F.aggregate(sizes, F.array(first), lambda done, n: F.concat(done, F.array(F.element_at(done, -1) + n)))
+
+    def add(df: DataFrame, name: str, make) -> DataFrame:
+        return df.select("*", *[make(k).alias(f"{k}_{name}") for k in patterns])
+
+    zero = F.lit(0).cast("long")
+    col = lambda k, name: F.col(f"{k}_{name}")
+    texts = add(texts, "gaps", lambda k: F.when(F.size(k) > 0, F.transform(F.slice(F.split("text", patterns[k], -1), 1, F.size(k)), lambda g: F.length(g).cast("long")))
+                .otherwise(F.array().cast("array<bigint>")))
+    texts = add(texts, "sizes", lambda k: F.zip_with(col(k, "gaps"), k, lambda g, hit: g + F.length(hit)))
+    texts = add(texts, "blocks", lambda k: F.transform(F.sequence(F.lit(0), F.floor(F.greatest(F.size(col(k, "sizes")) - 1, F.lit(0)) / BLOCK).cast("int")),
+                                                       lambda i: F.slice(col(k, "sizes"), i * BLOCK + 1, BLOCK)))
+    texts = add(texts, "before", lambda k: running(F.transform(col(k, "blocks"), lambda b: F.aggregate(b, zero, lambda a, n: a + n)), zero))
+    texts = add(texts, "places", lambda k: F.flatten(F.zip_with(
+        col(k, "blocks"), F.slice(col(k, "before"), 1, F.size(col(k, "blocks"))), lambda b, n: F.slice(running(b, n), 1, F.size(b)))))
+    return add(texts, "starts", lambda k: F.zip_with(col(k, "places"), col(k, "gaps"), lambda n, g: n + g))
+
+
+def _spans(kind: str, order: int) -> Column:
+    """Valid matches with their place."""
+    hits = F.col(kind)
+    placed = F.zip_with(F.col(f"{kind}_starts"), hits, lambda start, hit: F.struct(start.alias("start"), (start + F.length(hit)).alias("stop"), hit.alias("hit")))
     sure, words = CERTAINTY[kind]
 
     def scored(x: Column) -> Column:
-        begin = F.greatest(F.lit(0), x["start"] - NEARBY)
-        near = F.lower(F.substring(F.col("text"), begin + 1, x["start"] - begin)).rlike(rf"(?<![a-z])(?:{words})")
+        begin = F.greatest(F.lit(0), x["start"] - NEARBY).cast("int")
+        piece = F.element_at("pieces", F.floor(begin / PIECE).cast("int") + 1)
+        near = F.lower(F.substring(piece, begin % PIECE + 1, x["start"].cast("int") - begin)).rlike(rf"(?<![a-z])(?:{words})")
         return F.struct(x["start"].cast("long").alias("start"), F.lit(order).alias("order"), F.lit(kind).alias("kind"),
                         x["stop"].cast("long").alias("stop"),
                         F.when(near, F.lit(min(1.0, sure + 0.3))).otherwise(F.lit(sure)).alias("score"))
 
-    found = F.transform(F.filter(F.slice(placed, 2, F.size(hits)), lambda x: _valid(kind, x["hit"])), scored)
+    found = F.transform(F.filter(placed, lambda x: _valid(kind, x["hit"])), scored)
     return F.when(F.size(hits) > 0, found).otherwise(F.array().cast("array<struct<start:bigint,order:int,kind:string,stop:bigint,score:double>>"))
 
 
@@ -98,7 +121,9 @@ def find_personal_data(documents: DataFrame, min_score: float = 0.65) -> DataFra
     every = lambda kind: F.regexp_extract_all("text", F.lit(patterns[kind]), F.lit(0))
     none = F.array().cast("array<string>")
     hits = text.select("*", *[(F.when(F.contains("text", F.lit(marks[k])), every(k)).otherwise(none) if k in marks else every(k)).alias(k) for k in patterns])
-    spans = hits.select("doc_id", *[_spans(kind, i, pattern).alias(kind) for i, (kind, pattern) in enumerate(patterns.items())])
+    pieces = F.transform(F.sequence(F.lit(0), F.floor(F.length("text") / PIECE).cast("int")), lambda i: F.substring("text", i * PIECE + 1, F.lit(PIECE + NEARBY)))
+    hits = hits.select("*", pieces.alias("pieces"))
+    spans = _with_starts(hits, patterns).select("doc_id", *[_spans(kind, i).alias(kind) for i, kind in enumerate(patterns)])
     base = F.concat(*BASE_KINDS)
     more = F.filter(F.concat("iban", "national_id"), lambda x: (x["score"] >= min_score) & ~F.exists(
         F.col("base"), lambda y: (x["start"] < y["stop"]) & (y["start"] < x["stop"])))
