@@ -28,21 +28,6 @@ def recording_folders(recordings: DataFrame, overwrite: bool = False) -> DataFra
     return rows.select("recording_id", "folder", status.alias("status"))
 
 
-def create_folder(root: str, folder: str, overwrite: bool = False) -> str:
-    """Create ``root/folder``; an existing folder is an error unless ``overwrite`` is set."""
-    from pyarrow import fs as pafs
-
-    from kinesync.sources.files import _filesystem, join_path
-
-    fs, base = _filesystem(root)
-    target = join_path(base, folder)
-    info = fs.get_file_info(target)
-    if info.type != pafs.FileType.NotFound and not overwrite:
-        raise FileExistsError(f"recording folder {folder} already exists")
-    fs.create_dir(target, recursive=True)
-    return target
-
-
 def recording_catalog(recordings: DataFrame, messages: DataFrame, stored: DataFrame, export_lines: DataFrame,
                       export_frames: DataFrame, calibrations: DataFrame) -> DataFrame:
     """One row per recording with its folder, duration and counts of messages, samples and exports."""
