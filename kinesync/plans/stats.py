@@ -124,13 +124,6 @@ LEFT JOIN m USING (recording_id, topic)
 """
 
 
-def payload_counts(messages: DataFrame) -> DataFrame:
-    per = msgs.distinct(messages, "recording_id", "image", "pose", "joints", "flag")
-    return per.groupBy("recording_id").agg(
-        F.count("image").alias("images"), F.count("pose").alias("poses"),
-        F.count("joints").alias("joint_states"), F.count("flag").alias("switches"))
-
-
 def recording_summary(messages: DataFrame, kept: DataFrame) -> DataFrame:
     """Per recording: messages per payload kind and kept dataset samples (``kept``: recording_id rows)."""
     kinds = (messages.select("msg_id", "recording_id", F.col("image").isNotNull().alias("i"),
