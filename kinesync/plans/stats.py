@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from kinesync.operators.kernels import GapKernel, RunningMaxKernel
 from kinesync.operators.numbering import dense_index
 from kinesync.operators.scan import OrderedScan
-from kinesync.sources import messages as msgs
 
 LATE_US = 5 * 60 * 1_000_000
 WINDOW_US = 4_000_000
