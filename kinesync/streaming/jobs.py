@@ -34,6 +34,7 @@ from kinesync.streaming.kernels import (Chain, EpisodeNumberKernel, FirstSampleK
 from kinesync.streaming.ordered import HORIZON_US, NO_COL, ordered_stream
 from kinesync.streaming.runner import StreamJob, batch_sink, parquet_sink
 from kinesync.streaming.source import Feed, accepted, event_us
+from kinesync.streaming.stretches import SLOT_US, StretchAligner, stretch_samples
 from kinesync.tables import SCHEMAS
 
 
@@ -68,6 +69,22 @@ def sync_job(spark: SparkSession, log_dir: str, work_dir: str, topics: Sequence[
     return StreamJob(spark, log_dir, work_dir, build, max_files_per_trigger)
 
 
+def stretch_job(spark: SparkSession, log_dir: str, work_dir: str, topics: Sequence[str] = SYNC_TOPICS,
+                id_cols: Sequence[str] = SYNC_ID_COLS, slop_us: int = SLOP_US, depth: int = DEPTH,
+                horizon_us: int = HORIZON_US, slot_us: int = SLOT_US, max_files_per_trigger: int | None = 1) -> StreamJob:
+    """The samples of :func:`sync_job` over a log of message headers, numbered within stretches between pauses.
+
+    One long recording is aligned by many tasks at once (see ``streaming.stretches``).
+    """
+
+    def build(feed):
+        out = stretch_samples(feed.timed(keyed(feed.log, topics, horizon_us)),
+                              StretchAligner(len(topics), slop_us, depth, id_cols), horizon_us, slot_us)
+        return {"samples": (out, parquet_sink())}
+
+    return StreamJob(spark, log_dir, work_dir, build, max_files_per_trigger, table="run_headers")
+
+
 def rate_limit_job(spark: SparkSession, log_dir: str, work_dir: str, topic: str = msgs.ARM1_POSE,
                    period_us: int = DATASET_PERIOD_US, horizon_us: int = HORIZON_US,
                    max_files_per_trigger: int | None = 1) -> StreamJob:

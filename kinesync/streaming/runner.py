@@ -63,7 +63,8 @@ class StreamJob:
 
     def __init__(self, spark: SparkSession, log_dir: str, work_dir: str,
                  build: Callable[[Feed], dict[str, tuple[DataFrame, Sink]]],
-                 max_files_per_trigger: int | None = 1, on_finish: Callable[["StreamJob"], None] | None = None):
+                 max_files_per_trigger: int | None = 1, on_finish: Callable[["StreamJob"], None] | None = None,
+                 table: str = "topic_messages"):
         prepare(spark)
         use_rocksdb_state(spark)
         self.spark = spark
@@ -73,6 +74,7 @@ class StreamJob:
         self.build = build
         self.max_files = max_files_per_trigger
         self.on_finish = on_finish
+        self.table = table
         self._markers = 0
         # An empty file makes the control folder exist on any file system.
         spark.createDataFrame([], SCHEMAS["topic_messages"]).write.mode("ignore").parquet(f"{self.control}/start")
@@ -82,7 +84,7 @@ class StreamJob:
 
     def run(self) -> None:
         """Process everything available now, then stop."""
-        feed = Feed(self.spark, self.log_dir, self.control, self.max_files)
+        feed = Feed(self.spark, self.log_dir, self.control, self.max_files, self.table)
         queries = []
         for name, (df, sink) in self.build(feed).items():
             writer = sink(df, self.out(name), f"{self.work}/checkpoint/{name}")

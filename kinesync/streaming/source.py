@@ -35,13 +35,12 @@ class Feed:
     """
 
     def __init__(self, spark: SparkSession, log_dir: str, control_dir: str,
-                 max_files_per_trigger: int | None = None):
-        schema = SCHEMAS["topic_messages"]
-        reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+                 max_files_per_trigger: int | None = None, table: str = "topic_messages"):
+        reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", "true")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
         self.log = reader.parquet(log_dir)
-        self.control = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(control_dir)
+        self.control = spark.readStream.schema(SCHEMAS["topic_messages"]).option("recursiveFileLookup", "true").parquet(control_dir)
 
     def timed(self, df: DataFrame) -> DataFrame:
         """``df`` plus the control rows, with the arrival watermark; the markers move it, then leave."""

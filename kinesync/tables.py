@@ -70,6 +70,10 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("path", S), T.StructField("modified_at", TS), T.StructField("length", L),
         T.StructField("content", T.BinaryType()),
     ]),
+    "run_headers": T.StructType([
+        T.StructField("msg_id", L), T.StructField("recording_id", L), T.StructField("topic", S),
+        T.StructField("stamp", TS), T.StructField("received_at", TS),
+    ]),
 }
 
 
