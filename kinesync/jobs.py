@@ -16,6 +16,7 @@ from kinesync.operators import align, asof
 from kinesync.plans import csv_jobs, dataset, frames, geometry_jobs, motion, pose_at_frames, record, recordings, stats
 from kinesync.plans import pose_overlay as overlay
 from kinesync.plans import raw_import as importing
+from kinesync.plans import rectify
 from kinesync.plans import recording_datasets as own_datasets
 from kinesync.plans.config_datasets import write_config_datasets
 from kinesync.session import fresh_dir, prepare
@@ -365,6 +366,12 @@ def pose_overlay(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("path", "recording_id", "sample_idx", "poses", "visible", "marked")
 
 
+def frame_rectify(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    rows = rectify.write_rectified(spark, t.topic_messages, t.robot_recordings, t.camera_calibrations, fresh_dir(spark, "rectified"))
+    return rows.select("recording_id", "msg_id", "calib_id", "data")
+
+
 def raw_import(spark: SparkSession, root: str) -> DataFrame:
     """The stored samples together with those of all exported recordings, read back from one dataset."""
     t = _t(spark, root)

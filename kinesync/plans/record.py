@@ -311,8 +311,7 @@ def channel_processor(messages: DataFrame, channel_specs: DataFrame) -> DataFram
                                                     "dtype string, n_values int, valid boolean")
     for (topic, msg_type), decodings in topics.items():
         col_name = msgs.PAYLOAD_OF_TYPE[msg_type]
-        rows = msgs.distinct(messages.where(F.col("topic") == topic), "recording_id", col_name)
-        rows = rows.where(F.col(col_name).isNotNull())
+        rows = messages.where((F.col("topic") == topic) & F.col(col_name).isNotNull())
         if col_name == "image":
             rows = rows.where(msgs.image_problem(F.col("image")).isNull())
         alike = list(decodings.values())
@@ -320,6 +319,7 @@ def channel_processor(messages: DataFrame, channel_specs: DataFrame) -> DataFram
         cells = [F.struct(F.lit(ch["config_name"]).alias("config_name"), F.lit(ch["channel"]).alias("channel"), F.lit(ch["dtype"]).alias("dtype"),
                           processors.tensor_size(F.col(f"_t{i}"), ch["dtype"]).alias("n_values"),
                           processors.shape_ok(F.col(f"_t{i}"), ch).alias("valid")) for i, c in enumerate(alike) for ch in c]
-        out = out.unionByName(rows.select("recording_id", "msg_id", F.explode(F.array(*cells)).alias("cell"))
+        judged = rows.select("recording_id", "msg_id", F.array(*cells).alias("cells")).dropDuplicates(["msg_id"])
+        out = out.unionByName(judged.select("recording_id", "msg_id", F.explode("cells").alias("cell"))
                               .select("recording_id", "msg_id", "cell.*"))
     return out

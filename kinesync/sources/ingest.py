@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kinesync.sources.files import holds_data
+from kinesync.sources.messages import distinct_in_place
 
 
 def write_message_table(spark: SparkSession, messages: DataFrame, path: str) -> DataFrame:
@@ -14,7 +15,7 @@ def write_message_table(spark: SparkSession, messages: DataFrame, path: str) ->
     an anti-join on msg_id, so loading the same input again adds nothing. The
     table is partitioned by recording.
     """
-    new = messages.dropDuplicates(["msg_id"])
+    new = distinct_in_place(messages)
     if holds_data(spark, path):
         stored = spark.read.parquet(path).select("msg_id")
         new = new.join(stored, "msg_id", "left_anti").checkpoint(eager=True)

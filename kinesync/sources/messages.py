@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinesync.operators.sizing import BROADCAST_MAX_ROWS, at_most
+
 CAM_LEFT = "/rig/cam_left/image_raw"
 CAM_RIGHT = "/rig/cam_right/image_raw"
 CAM_LEFT_RECT = "/rig/cam_left/image_rect"
@@ -56,6 +58,20 @@ def distinct(messages: DataFrame, *cols: str) -> DataFrame:
     return messages.select(*keep).dropDuplicates(["msg_id"])
 
 
+def distinct_in_place(messages: DataFrame) -> DataFrame:
+    """One row per message with every column, for frames too heavy to shuffle.
+
+    A narrow read finds the ids delivered more than once. All other rows pass through where they are read, and only
+    copies are shuffled. With too many such ids to broadcast, all rows are.
+    """
+    repeated = messages.groupBy("msg_id").agg(F.count("*").alias("n")).where("n > 1").select("msg_id").checkpoint()
+    if not at_most(repeated, BROADCAST_MAX_ROWS):
+        return messages.dropDuplicates(["msg_id"])
+    repeated = F.broadcast(repeated)
+    once = messages.join(repeated, "msg_id", "left_anti")
+    return once.unionByName(messages.join(repeated, "msg_id", "left_semi").dropDuplicates(["msg_id"]))
+
+
 def channels_of(encoding: Column) -> Column:
     expr = None
     for enc, n in CHANNELS_PER_ENCODING.items():
