@@ -29,7 +29,8 @@ from kinesync.operators.kernels import ApproxSyncKernel, SwitchEpisodeKernel, Th
 from kinesync.plans.record import DATASET_IDS, DATASET_PERIOD_US, DATASET_TOPICS
 from kinesync.plans.stats import LATE_US, TIMEOUT_US, WINDOW_US
 from kinesync.sources import messages as msgs
-from kinesync.streaming.kernels import (Chain, EpisodeNumberKernel, FirstSampleKernel, TickHoldKernel,
+from kinesync.streaming.alerts import alert_changes, standing_alerts
+from kinesync.streaming.kernels import (Chain, EpisodeNumberKernel, TickHoldKernel,
                                         WindowTotalKernel, WithPayloads)
 from kinesync.streaming.ordered import HORIZON_US, NO_COL, ordered_stream
 from kinesync.streaming.runner import StreamJob, batch_sink, parquet_sink
@@ -117,25 +118,22 @@ def progress_job(spark: SparkSession, log_dir: str, work_dir: str, window_us: in
 def first_sample_timeout_job(spark: SparkSession, log_dir: str, work_dir: str, recordings: DataFrame,
                              timeout_us: int = TIMEOUT_US, horizon_us: int = HORIZON_US,
                              max_files_per_trigger: int | None = 1) -> StreamJob:
-    """One alert per recording whose first aligned sample is late or, at end of input, missing.
+    """An alert for each recording without an aligned sample within the timeout, raised while it records.
 
-    An alert is written once the first sample is final; a late message can
-    still complete an earlier sample until then.
+    A recording is alerted by its own first message after the timeout, or, when it has fallen silent, once the arrival
+    watermark passes the timeout. Later messages correct or withdraw alerts: :func:`read_alerts` gives those that stand.
     """
     starts = recordings.select("recording_id", F.unix_micros("started_at").alias("start_us"))
 
     def build(feed):
         rows = accepted(feed.log, horizon_us, without_stamp=True)
         received = F.unix_micros("received_at")
-        code = F.when(F.col("stamp").isNotNull(), msgs.topic_code(SYNC_TOPICS))  # others only show that the recording exists
-        ev = feed.timed(rows.select("recording_id", "msg_id", "received_at", received.alias("received_us"),
-                                    F.coalesce(event_us(), received).alias("stamp_us"), F.coalesce(code, F.lit(-1)).alias("tcode")))
-        kernel = FirstSampleKernel(ApproxSyncKernel(len(SYNC_TOPICS), SLOP_US, DEPTH, SYNC_ID_COLS))
-        first = ordered_stream(ev, kernel, ["recording_id"], "stamp_us", ["stamp_us", "msg_id"],
-                               ["stamp_us", "msg_id", "tcode"], horizon_us)
-        out = first.join(starts, "recording_id").withColumn("wait_us", F.col("first_sample_us") - F.col("start_us"))
-        out = out.where(F.col("first_sample_us").isNull() | (F.col("wait_us") > F.lit(timeout_us)))
-        return {"alerts": (out.select("recording_id", "first_sample_us", "wait_us"), parquet_sink())}
+        code = F.when(F.col("stamp").isNotNull(), msgs.topic_code(SYNC_TOPICS))  # others only show that time passes
+        rows = rows.select("recording_id", "msg_id", "received_at", received.alias("received_us"),
+                           F.coalesce(event_us(), received).alias("stamp_us"), F.coalesce(code, F.lit(-1)).alias("tcode"))
+        kernel = ApproxSyncKernel(len(SYNC_TOPICS), SLOP_US, DEPTH, SYNC_ID_COLS)
+        changes = alert_changes(feed.timed(rows.join(starts, "recording_id")), kernel, timeout_us, horizon_us)
+        return {"alert_changes": (changes, parquet_sink())}
 
     return StreamJob(spark, log_dir, work_dir, build, max_files_per_trigger)
 
@@ -352,7 +350,7 @@ def read_progress(job: StreamJob) -> DataFrame:
 
 
 def read_alerts(job: StreamJob) -> DataFrame:
-    return read_output(job, "alerts")
+    return standing_alerts(read_output(job, "alert_changes"))
 
 
 def read_episodes(job: StreamJob) -> DataFrame:

@@ -1,10 +1,9 @@
 """Kernels that streams add on top of the batch ones.
 
 A stream cannot rank or number in a second pass, so episode numbering,
-window totals, first-sample checks and tick generation run inside the same
+window totals and tick generation run inside the same
 ordered step, as kernels chained after the alignment kernel. ``finish`` emits
-what only end of input makes final (the last window, a missing first sample,
-the last ticks).
+what only end of input makes final (the last window, the last ticks).
 """
 
 from __future__ import annotations
@@ -82,37 +81,6 @@ class WindowTotalKernel(Kernel):
         return (cur, 0, total + n), {"window_start_us": [cur], "samples": [n], "total": [total + n]}
 
 
-class FirstSampleKernel(Kernel):
-    """The stamp of a recording's first aligned sample, or null at end of input when none came.
-
-    Rows with ``tcode`` below zero only show that the recording has messages.
-    """
-
-    output_fields = [T.StructField("first_sample_us", L)]
-
-    def __init__(self, sync: Kernel):
-        self.sync = sync
-
-    def start(self):
-        return (self.sync.start(), False)
-
-    def feed(self, state, cols):
-        s, done = state
-        if done:
-            return state, {}
-        mask = np.asarray(cols["tcode"]) >= 0
-        sub = {k: np.asarray(v)[mask] for k, v in cols.items()}
-        s, out = self.sync.feed(s, sub)
-        if len(out.get("stamp_us", [])):
-            return (None, True), {"first_sample_us": [int(out["stamp_us"][0])]}
-        return (s, False), {}
-
-    def finish(self, state):
-        if state[1]:
-            return state, {}
-        return (None, True), {"first_sample_us": [None]}
-
-
 class EpisodeNumberKernel(Kernel):
     """Number episodes that hold frames, and frames within an episode, as frames arrive in order.
 
