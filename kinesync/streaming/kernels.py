@@ -1,9 +1,9 @@
 """Kernels that streams add on top of the batch ones.
 
 A stream cannot rank or number in a second pass, so episode numbering,
-window totals and tick generation run inside the same
-ordered step, as kernels chained after the alignment kernel. ``finish`` emits
-what only end of input makes final (the last window, the last ticks).
+window totals and tick generation run inside the same ordered step, as kernels
+chained after the alignment kernel. ``finish`` emits what only end of input
+makes final (the last window, the last ticks).
 """
 
 from __future__ import annotations
