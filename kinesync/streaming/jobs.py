@@ -184,6 +184,10 @@ def ingest_job(spark: SparkSession, log_dir: str, work_dir: str, horizon_us: int
     that a copy can still follow. Rows per recording and topic, copies
     included, are counted per micro-batch into a small table whose batch
     folders are overwritten on replay, so a restart never counts twice.
+
+    De-duplication spreads a recording over all tasks. Its messages are
+    brought together by hour of arrival before they are written: else every
+    task would write a file for every recording.
     """
     counts_dir = f"{work_dir.rstrip('/')}/out/row_counts"
 
@@ -194,6 +198,7 @@ def ingest_job(spark: SparkSession, log_dir: str, work_dir: str, horizon_us: int
     def build(feed):
         rows = accepted(feed.log, horizon_us, without_stamp=True)
         distinct = feed.timed(rows).dropDuplicates(["msg_id", "received_at"])
+        distinct = distinct.repartition("recording_id", F.date_trunc("hour", "received_at"))
         return {"messages": (distinct, parquet_sink(("recording_id",))),
                 "row_counts_log": (rows.select("recording_id", "topic"), batch_sink(count_rows))}
 

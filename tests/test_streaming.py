@@ -136,6 +136,17 @@ def test_stream_ingest_stores_each_message_once(spark, tmp_path):
     assert rows_of(sj.read_ingest_summary(job), cols) == rows_of(stats.message_ingest_summary(acc), cols)
 
 
+def test_stream_ingest_writes_one_file_per_recording_and_hour(spark, tmp_path):
+    hour = 3_600_000_000
+    rows = [{"msg_id": i, "recording_id": i % 3, "topic": ARM1_POSE, "stamp_us": (1 + i % 2) * hour + i} for i in range(300)]
+    messages(spark, rows).write.parquet(str(tmp_path / "log/part-0"))
+    job = sj.ingest_job(spark, str(tmp_path / "log"), str(tmp_path / "job"), max_files_per_trigger=None)
+    job.run()
+    assert sj.read_output(job, "messages").count() == 300
+    for recording in range(3):
+        assert len(list((tmp_path / f"job/out/messages/recording_id={recording}").glob("*.parquet"))) <= 2
+
+
 def test_stream_flushes_without_empty_batches(spark, tmp_path):
     key = "spark.sql.streaming.noDataMicroBatches.enabled"
     spark.conf.set(key, "false")
