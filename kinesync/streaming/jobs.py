@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kinesync.functions.geometry import as_array, quat_to_matrix
-from kinesync.functions.images import bmp_encode_udf, resize_udf, to_bgr_udf
+from kinesync.functions.images import bmp_encode_udf, small_bgr_udf, to_bgr_udf
 from kinesync.operators.sizing import broadcast_if_small
 from kinesync.plans import dataset
 from kinesync.plans.csv_jobs import JOINT_FILE, JOINT_HEADER, POSE_FILE, POSE_HEADER, indexed_csv_rows
@@ -215,8 +215,7 @@ def record_job(spark: SparkSession, log_dir: str, work_dir: str, size: tuple[int
     """
     w, h = size
     img = F.col("image")
-    small = resize_udf(to_bgr_udf(img["data"], img["height"], img["width"], img["encoding"], img["step"]),
-                       img["height"], img["width"], F.lit(w), F.lit(h))
+    small = small_bgr_udf(img["data"], img["height"], img["width"], img["encoding"], img["step"], F.lit(w), F.lit(h))
     tcode = msgs.topic_code(DATASET_TOPICS)
     payloads = [("camera_left_small", 0, T.StructField("camera_left_small", T.BinaryType())),
                 ("arm1_cp", 1, T.StructField("arm1_cp", T.ArrayType(T.DoubleType()))),

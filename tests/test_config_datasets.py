@@ -66,10 +66,20 @@ def test_datasets_hold_their_channels_and_faults_are_reported(spark, written):
     manifest = json.loads((out / "datasets/joints/_manifest.json").read_text())
     assert manifest["channels"] == [{"name": "angles", "dtype": "float64", "shape": [2]}] and manifest["conventions"]
     assert [tuple(r) for r in spark.read.parquet(f"{out}/refused").collect()] == [("twice", ["duplicate:angles"])]
+    judged = {(r.msg_id, r.reason) for r in spark.read.parquet(f"{out}/judged/joints").collect()}
+    assert judged == {(0, None), (10, "angles:shape"), (20, None), (30, None)}
     rejects = {(r.msg_id, r.reason) for r in spark.read.parquet(f"{out}/rejects/both").collect()}
     assert rejects == {(10, "angles:shape"), (21, "view:shape")}
 
 
+def test_small_frames_take_one_python_process_a_task(spark):
+    """Each Python step of a stage keeps a process and its batches in every running task."""
+    small = _spec("small", 0, "view", CAM, "uint8", [1, 1, 3], "image_bgr_resize") | {"resize_to": [1, 1]}
+    judged = config_datasets.judged_messages(_log(spark), [small])
+    assert judged._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert {(r.msg_id, r.reason) for r in judged.collect()} == {(1, None), (11, None), (21, None), (31, None)}
+
+
 def test_full_frames_stay_out_of_shuffles(spark, data_root):
     log = spark.read.parquet(f"{data_root}/sf0.001/topic_messages.parquet")
     specs = spark.read.parquet(f"{data_root}/sf0.001/channel_specs.parquet")
